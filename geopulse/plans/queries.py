@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geopulse.operators import cleaning, profile, rollups
+from geopulse.operators import cleaning, geometry, merge, profile, rollups
 from geopulse.plans import documents, products
 from geopulse.plans.pipeline import EventPipeline, pipeline_for
 from geopulse.schemas import RAW_COLUMNS, SOURCE_COLUMNS
@@ -349,3 +349,19 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quartiles(_pl(spark, data_dir).enriched(), ["province_name"], "intensity")
+
+
+# -- boundaries and merged event table ---------------------------------------------------
+def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district ring defects, read with the declared boundary schema."""
+    return geometry.ring_defects(_pl(spark, data_dir).district_bounds())
+
+
+def merge_event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event id's newest version across the event table and its updates.
+
+    The merged table is written to the workspace (replacing any earlier
+    merge there) and returned as read back.
+    """
+    pl = _pl(spark, data_dir)
+    return pl.materialize("merged_events", lambda: merge.newest_versions(pl.event_records(), pl.event_updates()))
