@@ -18,7 +18,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -48,6 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table written by write_csv with a declared schema."""
     opts = dict(_CSV_OPTIONS)
     opts["mode"] = "FAILFAST"
+    # The parser hands an unquoted empty field over as the null marker and a
+    # quoted one ("") as the empty string; a marker that cannot occur in text
+    # keeps the two apart, so an empty name does not turn into null.
+    opts["nullValue"] = "\u0000"
+    opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
