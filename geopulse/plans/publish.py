@@ -37,16 +37,27 @@ def publish_summary_csvs(pl: EventPipeline) -> dict[str, DataFrame]:
     return out
 
 
-def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
-    """Every dashboard document as a one-row, one-column JSON frame, by file name."""
+def dashboard_documents(pl: EventPipeline, shared: list[DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every dashboard document as a one-row, one-column JSON frame, by file name.
+
+    The rollups several documents share are cached; they hold one row per
+    week, district or family, not per event.  Cached frames are appended to
+    ``shared`` so the caller can release them.
+    """
+    held = shared if shared is not None else []
+
+    def keep(df: DataFrame) -> DataFrame:
+        held.append(df.cache())
+        return df
+
     e = pl.enriched()
-    weekly = products.weekly_province_index(e)
-    axis = products.week_axis(weekly)
-    national = products.national_weekly(weekly)
-    summary = products.district_summary(e)
-    comparison = products.map_comparison(e)
-    dw = products.district_weekly(e)
-    fdw = products.family_district_weekly(e)
+    weekly = keep(products.weekly_province_index(e))
+    axis = keep(products.week_axis(weekly))
+    national = keep(products.national_weekly(weekly))
+    summary = keep(products.district_summary(e))
+    comparison = keep(products.map_comparison(e))
+    dw = keep(products.district_weekly(e))
+    fdw = keep(products.family_district_weekly(e))
     docs: dict[str, DataFrame] = {}
 
     labels = products.week_axis_labels(axis)
@@ -96,17 +107,18 @@ def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
 
 
 def publish_dashboard(pl: EventPipeline) -> DataFrame:
-    """Writes every dashboard document; returns ``document, path, bytes`` per file."""
-    written = []
-    for name, doc in dashboard_documents(pl).items():
-        path = pl.path(f"products/dashboard/{name}")
-        write_json_document(doc, path)
-        text = pl.spark.read.text(path)
-        written.append(text.select(F.lit(name).alias("document"), F.lit(path).alias("path"), F.length("value").cast("long").alias("bytes")))
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+    """Writes every dashboard document; returns ``document, bytes`` per file."""
+    shared: list[DataFrame] = []
+    folder = pl.path("products/dashboard")
+    try:
+        for name, doc in dashboard_documents(pl, shared).items():
+            write_json_document(doc, f"{folder}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
+    text = pl.spark.read.text(f"{folder}/*.json")
+    name = F.regexp_extract(F.input_file_name(), r"/([^/]+\.json)/[^/]+$", 1)
+    return text.groupBy(name.alias("document")).agg(F.sum(F.length("value")).cast("long").alias("bytes"))
 
 
 def geojson_document(simplified: DataFrame) -> DataFrame:

@@ -126,15 +126,23 @@ def affected_months(base: DataFrame, log: DataFrame, batch: DataFrame) -> DataFr
 
 
 def clean_rows(events: DataFrame, pl: EventPipeline) -> DataFrame:
-    """The clean-table rows of an event-table slice, with their month."""
+    """The clean-table rows of an event-table slice, with their month.
+
+    Points already in the pipeline's point lookup reuse its districts; only
+    points never seen before go through the spatial join.
+    """
     raw = cleaning.extract_events(events, pl.params)
     located = cleaning.filter_bbox(cleaning.drop_null_coords(raw), pl.lat_range, pl.lon_range)
     deduped = cleaning.dedup_keep_best(located)
-    points = located.select("ActionGeo_Lat", "ActionGeo_Long").distinct()
-    matches = spatial.points_in_districts(points, pl.district_bounds(), pl.band_degrees)
+    point = ["ActionGeo_Lat", "ActionGeo_Long"]
+    known = pl.point_lookup()
+    fresh = located.select(*point).distinct().join(known.select(*point), point, "left_anti")
     attrs = pl.district_bounds().select("ADM2_PCODE", "ADM2_EN", "ADM1_PCODE", "ADM1_EN")
-    named = matches.join(F.broadcast(attrs), "ADM2_PCODE")
-    joined = spatial.attach_districts(deduped, named)
+    new_matches = spatial.points_in_districts(fresh, pl.district_bounds(), pl.band_degrees).join(
+        F.broadcast(attrs), "ADM2_PCODE"
+    )
+    matches = spatial.lookup_matches(known, pl.district_bounds()).unionByName(new_matches)
+    joined = spatial.attach_districts(deduped, matches)
     return joined.select(*CLEAN_COLUMNS, event_month(F.col("SQLDATE")).alias(MONTH))
 
 
@@ -161,7 +169,8 @@ class StreamState:
     def initialize(self) -> None:
         """Writes the clean table of the base events (once per folder)."""
         if self.maintain_clean and not path_exists(self.pl.spark, self.clean_path + "/_SUCCESS"):
-            write_parquet(clean_rows(self.pl.event_records(), self.pl), self.clean_path, (MONTH,))
+            base = self.pl.clean().withColumn(MONTH, event_month(F.col("SQLDATE")))
+            write_parquet(base, self.clean_path, (MONTH,))
 
     def clean(self) -> DataFrame:
         return self.pl.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
