@@ -365,3 +365,16 @@ def merge_event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pl = _pl(spark, data_dir)
     return pl.materialize("merged_events", lambda: merge.newest_versions(pl.event_records(), pl.event_updates()))
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying rows held back because their date key is not a calendar date.
+
+    One row per malformed ``SQLDATE`` with the number of held-back rows and
+    the event codes they carry, so the feed's date errors can be traced.
+    """
+    q = _pl(spark, data_dir).quarantine()
+    return q.groupBy("SQLDATE").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_set("EventCode")).alias("codes"),
+    )

@@ -448,6 +448,11 @@ SELECT b.ADM2_PCODE, b.ADM2_EN, b.ADM1_PCODE, b.ADM1_EN, CAST(len(b.geometry) AS
        coalesce(a.repeated_vertices, 0) AS repeated_vertices, coalesce(a.short_rings, 0) AS short_rings
 FROM district_bounds b LEFT JOIN agg a ON a.ADM2_PCODE = b.ADM2_PCODE"""
 
+QUARANTINE_REPORT_SQL = f"""
+SELECT SQLDATE, count(*) AS rows, list_sort(list(DISTINCT EventCode)) AS codes
+FROM event_records WHERE {_QUALIFIES} AND {_DATE_OF_KEY} IS NULL
+GROUP BY SQLDATE"""
+
 MERGE_EVENT_UPDATES_SQL = "WITH " + MERGED_EVENTS_CTE + "\nSELECT * FROM merged"
 
 STREAM_INGEST_UPDATES_SQL = MERGE_EVENT_UPDATES_SQL
@@ -509,6 +514,7 @@ ORACLE_SQL = {
     "summary_statistics": SUMMARY_STATISTICS_SQL,
     "validate_boundaries": VALIDATE_BOUNDARIES_SQL,
     "merge_event_updates": MERGE_EVENT_UPDATES_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
     "stream_ingest_updates": STREAM_INGEST_UPDATES_SQL,
     "stream_clean_events": STREAM_CLEAN_EVENTS_SQL,
     "stream_weekly_province_index": STREAM_WEEKLY_PROVINCE_INDEX_SQL,
