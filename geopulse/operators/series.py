@@ -49,22 +49,34 @@ def dense_arrays(sparse: DataFrame, keys: Sequence[str], value: str, axis: DataF
     return maps.select(*keys, F.transform(F.col("_axis"), lambda w: _lookup(F.col("m"), w)).alias("data"))
 
 
-def dense_long(sparse: DataFrame, keys: Sequence[str], value: str, axis: DataFrame, entities: DataFrame | None = None) -> DataFrame:
+def dense_long(
+    sparse: DataFrame,
+    keys: Sequence[str],
+    value: str | Sequence[str],
+    axis: DataFrame,
+    entities: DataFrame | None = None,
+) -> DataFrame:
     """Long form of dense_arrays: one row per (entity, axis week).
 
-    Columns: keys, ``position`` (1-based), ``week``, ``value``.  ``entities``
-    may list extra keys that get an all-zero series.
+    Columns: keys, ``position`` (1-based), ``week`` and ``value`` (or, when
+    ``value`` lists several columns, one double column per name), 0.0 where
+    the entity has no row.  ``entities`` may list extra keys that get an
+    all-zero series.
     """
-    maps = value_maps(sparse, keys, value)
+    names = [value] if isinstance(value, str) else list(value)
+    packed = sparse.withColumn("_v", F.struct(*[F.col(n).cast("double").alias(n) for n in names]))
+    maps = value_maps(packed, keys, "_v")
     if entities is not None:
         maps = entities.select(*keys).distinct().join(maps, list(keys), "left")
     maps = maps.withColumn("_axis", axis_array(axis))
-    m = F.coalesce(F.col("m"), F.create_map().cast("map<date,double>"))
-    cells = F.transform(
-        F.col("_axis"),
-        lambda w, i: F.struct((i + 1).cast("int").alias("position"), w.alias("week"), _lookup(m, w).alias("value")),
-    )
-    return maps.select(*keys, F.inline(cells))
+    out_names = ["value"] if isinstance(value, str) else names
+
+    def cell(w, i):
+        hit = F.try_element_at(F.col("m"), w)
+        vals = [F.coalesce(hit[n], F.lit(0.0)).alias(o) for n, o in zip(names, out_names)]
+        return F.struct((i + 1).cast("int").alias("position"), w.alias("week"), *vals)
+
+    return maps.select(*keys, F.inline(F.transform(F.col("_axis"), cell)))
 
 
 def rolling_mean(value: Column, order: str, keys: Sequence[str] = (), n: int = 4, strict: bool = False) -> Column:

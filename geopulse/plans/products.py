@@ -114,11 +114,7 @@ def national_by_family(enriched: DataFrame, axis: DataFrame, families: Sequence[
     )
     fams = axis.select(F.explode(F.array(*[F.lit(f) for f in families])).alias("event_family")).distinct()
     sparse = sparse.join(fams, "event_family", "left_semi")
-    ev = series.dense_long(sparse, ["event_family"], "events", axis, entities=fams).withColumnRenamed("value", "events")
-    it = series.dense_long(sparse, ["event_family"], "intensity", axis, entities=fams).withColumnRenamed(
-        "value", "intensity"
-    )
-    dense = ev.join(it.drop("position"), ["event_family", "week"])
+    dense = series.dense_long(sparse, ["event_family"], ["events", "intensity"], axis, entities=fams)
     w = ["event_family"]
     return dense.select(
         "event_family",

@@ -107,18 +107,25 @@ def dashboard_documents(pl: EventPipeline, shared: list[DataFrame] | None = None
 
 
 def publish_dashboard(pl: EventPipeline) -> DataFrame:
-    """Writes every dashboard document; returns ``document, bytes`` per file."""
+    """Writes every dashboard document in one job; returns ``document, bytes`` per file.
+
+    The documents are stacked into one frame and written partitioned by
+    document name, so ``<workspace>/products/dashboard/document=<name>``
+    holds one JSON text file per document.
+    """
     shared: list[DataFrame] = []
     folder = pl.path("products/dashboard")
     try:
-        for name, doc in dashboard_documents(pl, shared).items():
-            write_json_document(doc, f"{folder}/{name}")
+        docs = [doc.select(F.lit(name).alias("document"), "value") for name, doc in dashboard_documents(pl, shared).items()]
+        stacked = docs[0]
+        for d in docs[1:]:
+            stacked = stacked.unionByName(d)
+        stacked.repartition("document").write.mode("overwrite").partitionBy("document").text(folder)
     finally:
         for df in shared:
             df.unpersist()
-    text = pl.spark.read.text(f"{folder}/*.json")
-    name = F.regexp_extract(F.input_file_name(), r"/([^/]+\.json)/[^/]+$", 1)
-    return text.groupBy(name.alias("document")).agg(F.sum(F.length("value")).cast("long").alias("bytes"))
+    text = pl.spark.read.text(folder)
+    return text.groupBy("document").agg(F.sum(F.length("value")).cast("long").alias("bytes"))
 
 
 def geojson_document(simplified: DataFrame) -> DataFrame:
