@@ -109,24 +109,21 @@ def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def points_in_districts(
-    points: DataFrame,
-    bounds: DataFrame,
-    band_degrees: float = DEFAULT_BAND_DEGREES,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+def _edge_hits(
+    points: DataFrame, bounds: DataFrame, band_degrees: float, broadcast_limit: int, how: str
 ) -> DataFrame:
-    """Pairs ``(ActionGeo_Lat, ActionGeo_Long, ADM2_PCODE)`` strictly inside.
+    """Points joined to the candidate edges of their band, with per-edge tests.
 
-    ``points`` must hold distinct, non-null ``ActionGeo_Lat`` and
-    ``ActionGeo_Long``; a point in two overlapping districts gives two rows and
-    a point in none gives no row.
+    Adds ``e_pcode``, ``crossing`` (the rightward ray crosses the edge) and
+    ``on_edge`` (the point lies on the edge).  With ``how="left"`` a point
+    without candidate edges keeps one row with null edge columns.
     """
     band = int(round(band_degrees * FIXED_POINT_SCALE))
-    p = points.select(
-        "ActionGeo_Lat",
-        "ActionGeo_Long",
-        fixed_point(F.col("ActionGeo_Long")).alias("px"),
-        fixed_point(F.col("ActionGeo_Lat")).alias("py"),
+    p = points.withColumns(
+        {
+            "px": fixed_point(F.col("ActionGeo_Long")),
+            "py": fixed_point(F.col("ActionGeo_Lat")),
+        }
     ).withColumn("p_band", F.floor(F.col("py") / F.lit(band)))
     edges = _maybe_broadcast(banded_edges(bounds, band_degrees), broadcast_limit)
 
@@ -138,20 +135,36 @@ def points_in_districts(
         & (px <= F.col("e_xmax"))
         & (px >= F.col("e_pxmin"))
     )
-    pairs = p.join(edges, cond, "inner")
-
+    pairs = p.join(edges, cond, how)
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     dy = y2 - y1
     cross = (x2 - x1) * (py - y1) - (px - x1) * dy
     crossing = ((y1 > py) != (y2 > py)) & (((cross > 0) & (dy > 0)) | ((cross < 0) & (dy < 0)))
     on_edge = (cross == 0) & px.between(F.col("e_xmin"), F.col("e_xmax"))
+    return pairs.withColumns({"crossing": crossing.cast("int"), "on_edge": on_edge})
+
 
-    per_district = pairs.groupBy("ActionGeo_Lat", "ActionGeo_Long", "e_pcode").agg(
-        F.sum(crossing.cast("int")).alias("crossings"),
-        F.max(on_edge).alias("touches"),
+def _inside() -> Column:
+    return ((F.col("crossings") % 2) == 1) & ~F.col("touches")
+
+
+def points_in_districts(
+    points: DataFrame,
+    bounds: DataFrame,
+    band_degrees: float = DEFAULT_BAND_DEGREES,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Pairs ``(ActionGeo_Lat, ActionGeo_Long, ADM2_PCODE)`` strictly inside.
+
+    ``points`` must hold distinct, non-null ``ActionGeo_Lat`` and
+    ``ActionGeo_Long``; a point in two overlapping districts gives two rows and
+    a point in none gives no row.
+    """
+    hits = _edge_hits(points.select("ActionGeo_Lat", "ActionGeo_Long"), bounds, band_degrees, broadcast_limit, "inner")
+    per_district = hits.groupBy("ActionGeo_Lat", "ActionGeo_Long", "e_pcode").agg(
+        F.sum("crossing").alias("crossings"), F.max("on_edge").alias("touches")
     )
-    inside = ((F.col("crossings") % 2) == 1) & ~F.col("touches")
-    return per_district.where(inside).select(
+    return per_district.where(_inside()).select(
         "ActionGeo_Lat", "ActionGeo_Long", F.col("e_pcode").alias("ADM2_PCODE")
     )
 
@@ -165,19 +178,25 @@ def point_lookup(
     """Per distinct point: containing district codes (sorted), their number
     and the number of events at the point.
 
-    ``point_counts`` has one row per point with an ``events`` column.
+    ``point_counts`` has one row per point with an ``events`` column, as
+    produced by a ``groupBy`` on the point.  Every point is kept (a left join
+    to the broadcast edges), and both aggregations group by the point plus
+    further columns, so they reuse the point partitioning of ``point_counts``
+    instead of shuffling again.
     """
-    matches = points_in_districts(point_counts, bounds, band_degrees, broadcast_limit)
-    per_point = matches.groupBy("ActionGeo_Lat", "ActionGeo_Long").agg(
-        F.array_sort(F.collect_list("ADM2_PCODE")).alias("pcodes")
+    point = ["ActionGeo_Lat", "ActionGeo_Long", "events"]
+    hits = _edge_hits(point_counts.select(*point), bounds, band_degrees, broadcast_limit, "left")
+    per_district = hits.groupBy(*point, "e_pcode").agg(
+        F.sum("crossing").alias("crossings"), F.max("on_edge").alias("touches")
+    )
+    per_point = per_district.groupBy(*point).agg(
+        F.array_sort(F.collect_list(F.when(_inside(), F.col("e_pcode")))).alias("pcodes")
     )
-    out = point_counts.join(per_point, ["ActionGeo_Lat", "ActionGeo_Long"], "left")
-    pcodes = F.coalesce(F.col("pcodes"), F.array().cast("array<string>"))
-    return out.select(
+    return per_point.select(
         "ActionGeo_Lat",
         "ActionGeo_Long",
-        pcodes.alias("pcodes"),
-        F.size(pcodes).alias("districts"),
+        "pcodes",
+        F.size("pcodes").alias("districts"),
         F.col("events").cast("long").alias("events"),
     )
 
