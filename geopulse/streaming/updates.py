@@ -20,6 +20,7 @@ folder.  Each micro-batch is handled in ``foreachBatch``:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -31,7 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.operators import cleaning, merge, spatial
 from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline, enrich, pipeline_for
-from geopulse.schemas import CLEAN_COLUMNS, EVENT_RECORD_COLUMNS, EVENT_RECORD_SCHEMA
+from geopulse.schemas import (
+    CLEAN_COLUMNS,
+    EVENT_RECORD_COLUMNS,
+    EVENT_RECORD_SCHEMA,
+    MAP_COMPARISON_SCHEMA,
+    WEEKLY_PROVINCE_SCHEMA,
+)
 from geopulse.sources import write_parquet
 
 MONTH = "event_month"
@@ -125,6 +132,19 @@ def affected_months(base: DataFrame, log: DataFrame, batch: DataFrame) -> DataFr
     return touched.select(event_month(F.col("SQLDATE")).alias(MONTH)).distinct()
 
 
+def weeks_of_months(months: DataFrame) -> DataFrame:
+    """Every week (its Monday) that has a day in one of ``months``."""
+    first = F.to_date(F.concat(F.col(MONTH).cast("string"), F.lit("01")), "yyyyMMdd")
+    days = months.select(F.explode(F.sequence(first, F.last_day(first))).alias("d"))
+    return days.select(F.trunc("d", "week").alias("week")).distinct()
+
+
+def months_of_weeks(weeks: DataFrame) -> DataFrame:
+    """Every event month holding a day of one of ``weeks``."""
+    ends = weeks.select(F.col("week").alias("d")).unionByName(weeks.select(F.date_add("week", 6).alias("d")))
+    return ends.select(event_month(F.date_format("d", "yyyyMMdd").cast("long")).alias(MONTH)).distinct()
+
+
 def clean_rows(events: DataFrame, pl: EventPipeline) -> DataFrame:
     """The clean-table rows of an event-table slice, with their month.
 
@@ -148,7 +168,14 @@ def clean_rows(events: DataFrame, pl: EventPipeline) -> DataFrame:
 
 @dataclass
 class StreamState:
-    """Folders of one streaming maintenance run, under the pipeline workspace."""
+    """Folders of one streaming maintenance run, under the pipeline workspace.
+
+    With ``maintain_clean`` the run keeps three tables current: the clean
+    table (partitioned by event month), the weekly province index
+    (partitioned by week; a batch rewrites only the weeks of the months it
+    touched) and the 30-day district comparison (recomputed from the
+    partitions of the last two months before the newest event).
+    """
 
     pl: EventPipeline
     name: str = "stream"
@@ -167,14 +194,26 @@ class StreamState:
         return self.folder("clean")
 
     def initialize(self) -> None:
-        """Writes the clean table of the base events (once per folder)."""
-        if self.maintain_clean and not path_exists(self.pl.spark, self.clean_path + "/_SUCCESS"):
-            base = self.pl.clean().withColumn(MONTH, event_month(F.col("SQLDATE")))
-            write_parquet(base, self.clean_path, (MONTH,))
+        """Writes the tables of the base events (once per folder)."""
+        if not self.maintain_clean or path_exists(self.pl.spark, self.folder("initialized")):
+            return
+        base = self.pl.clean().withColumn(MONTH, event_month(F.col("SQLDATE")))
+        write_parquet(base, self.clean_path, (MONTH,))
+        weekly = products.weekly_province_index(enrich(self.clean()))
+        write_parquet(weekly, self.folder("weekly_province"), ("week",))
+        self._refresh_comparison()
+        write_parquet(self.pl.spark.range(1), self.folder("initialized"))
 
     def clean(self) -> DataFrame:
         return self.pl.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
 
+    def weekly(self) -> DataFrame:
+        cols = WEEKLY_PROVINCE_SCHEMA.fieldNames()
+        return self.pl.spark.read.schema(WEEKLY_PROVINCE_SCHEMA).parquet(self.folder("weekly_province")).select(*cols)
+
+    def comparison(self) -> DataFrame:
+        return self.pl.spark.read.schema(MAP_COMPARISON_SCHEMA).parquet(self.folder("map_comparison"))
+
     def events(self) -> DataFrame:
         return current_events(self.pl.event_records(), self.log.read())
 
@@ -182,24 +221,52 @@ class StreamState:
         """foreachBatch body: log the delivery, then refresh derived tables."""
         self.log.write_batch(batch, batch_id)
         if self.maintain_clean:
-            self._refresh_clean(batch_id)
+            months = self._refresh_clean(batch_id)
+            self._refresh_weekly(months)
+            self._refresh_comparison()
         for hook in self.after_batch:
             hook(batch_id)
 
-    def _refresh_clean(self, batch_id: int) -> None:
-        spark, base = self.pl.spark, self.pl.event_records()
+    def _overwrite_partitions(self, fresh: DataFrame, path: str, column: str, expected: DataFrame) -> None:
+        """Replaces the partitions of ``expected`` values by ``fresh``'s rows.
+
+        A value with no fresh rows gets an empty partition, so rows that moved
+        away do not linger.  The values are months or weeks, a short list.
+        """
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        emptied = expected.join(fresh.select(column).distinct(), column, "left_anti")
+        schema = fresh.drop(column).schema
+        for row in emptied.toLocalIterator():
+            value = row[column].isoformat() if hasattr(row[column], "isoformat") else row[column]
+            write_parquet(self.pl.spark.createDataFrame([], schema), f"{path}/{column}={value}")
+
+    def _refresh_clean(self, batch_id: int) -> DataFrame:
+        base = self.pl.event_records()
         log = self.log.read()
         batch = log.where(F.col("batch_id") == batch_id)
         months = self.pl.materialize(f"{self.name}/months/batch_id={batch_id}", lambda: affected_months(base, log, batch))
         fresh = clean_rows(current_in_months(base, log, months), self.pl)
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(
-            self.clean_path
-        )
-        # A month whose events all moved away produces no rows; replace it by an empty partition.
-        emptied = months.join(fresh.select(MONTH).distinct(), MONTH, "left_anti")
-        schema = fresh.drop(MONTH).schema
-        for row in emptied.toLocalIterator():
-            write_parquet(spark.createDataFrame([], schema), f"{self.clean_path}/{MONTH}={row[MONTH]}")
+        self._overwrite_partitions(fresh, self.clean_path, MONTH, months)
+        return months
+
+    def _refresh_weekly(self, months: DataFrame) -> None:
+        weeks = weeks_of_months(months)
+        needed = months_of_weeks(weeks)
+        clean = self.pl.spark.read.parquet(self.clean_path)
+        # The semi join on the partition column lets Spark prune partitions.
+        part = clean.join(F.broadcast(needed), MONTH, "left_semi").select(*CLEAN_COLUMNS)
+        rows = enrich(part).join(F.broadcast(weeks), "week", "left_semi")
+        self._overwrite_partitions(products.weekly_province_index(rows), self.folder("weekly_province"), "week", weeks)
+
+    def _refresh_comparison(self, days: int = 30) -> None:
+        clean = self.pl.spark.read.parquet(self.clean_path)
+        newest = clean.agg(F.max("date")).first()[0]
+        recent = clean
+        if newest is not None:
+            start = newest - dt.timedelta(days=2 * days)
+            recent = clean.where(F.col(MONTH) >= start.year * 100 + start.month)
+        cmp = products.map_comparison(enrich(recent.select(*CLEAN_COLUMNS)), days)
+        write_parquet(cmp, self.folder("map_comparison"))
 
     def run(self, updates_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Consumes every available delivery, then stops; resumes from its checkpoint."""
@@ -239,10 +306,10 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_province_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly province index of the stream-maintained clean table."""
-    return products.weekly_province_index(enrich(_state(spark, data_dir, maintain_clean=True).clean()))
+    """The weekly province index, kept current week by week as updates stream in."""
+    return _state(spark, data_dir, maintain_clean=True).weekly()
 
 
 def stream_map_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day district comparison of the stream-maintained clean table."""
-    return products.map_comparison(enrich(_state(spark, data_dir, maintain_clean=True).clean()))
+    return _state(spark, data_dir, maintain_clean=True).comparison()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import merge
 from geopulse.plans import products
-from geopulse.plans.pipeline import EventPipeline, enrich
+from geopulse.plans.pipeline import EventPipeline
 from geopulse.sources import read_event_updates, table_path, write_parquet
 from geopulse.streaming.updates import StreamState
 
@@ -53,5 +53,5 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
         write_parquet(spark.read.parquet(table_path(small_dir, name)), table_path(merged_dir, name))
     batch = EventPipeline(spark, merged_dir, workspace=os.path.join(scratch, "batch"))
     assert sorted(restarted.clean().collect()) == sorted(batch.clean().collect())
-    got_weekly = products.weekly_province_index(enrich(restarted.clean()))
-    assert sorted(got_weekly.collect()) == sorted(products.weekly_province_index(batch.enriched()).collect())
+    assert sorted(restarted.weekly().collect()) == sorted(products.weekly_province_index(batch.enriched()).collect())
+    assert sorted(restarted.comparison().collect()) == sorted(products.map_comparison(batch.enriched()).collect())
