@@ -7,6 +7,7 @@ built-in functions, so they stay inside whole-stage code generation.
 from geopulse.functions.dates import (
     format_date_key,
     iso_label,
+    month_key,
     parse_date_key,
     short_label,
     week_start,
@@ -32,6 +33,7 @@ __all__ = [
     "format_date_key",
     "in_box",
     "iso_label",
+    "month_key",
     "nan_to_null",
     "parse_date_key",
     "ratio",

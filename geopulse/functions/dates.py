@@ -35,3 +35,8 @@ def iso_label(day: Column) -> Column:
 def short_label(day: Column) -> Column:
     """Date as ``08 Jun 2026``, English month abbreviations."""
     return F.date_format(day, "dd MMM yyyy")
+
+
+def month_key(date_key: Column) -> Column:
+    """``yyyyMM`` of a ``yyyyMMdd`` key, by integer arithmetic (no parsing)."""
+    return F.floor(date_key / F.lit(100)).cast("long")

@@ -12,6 +12,7 @@ table, not from the source.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopulse.functions import event_family, event_intensity, week_start
+from geopulse.functions import event_family, event_intensity, month_key, week_start
 from geopulse.operators import cleaning, spatial
 from geopulse.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_EXTRACT_SCHEMA
 from geopulse.sources import (
@@ -34,6 +35,9 @@ from geopulse.sources import (
 )
 
 
+MONTH_COLUMN = "event_month"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
@@ -95,9 +99,17 @@ class EventPipeline:
         return f"{self.workspace}/{name}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Writes a stage once per pipeline and reads it back."""
+        """Writes a stage once per pipeline and reads it back.
+
+        A partitioned stage is written with a rebalance hint on its partition
+        columns, so each partition gets files of a sensible size however
+        skewed the partition values are.
+        """
         if name not in self._stages:
-            write_parquet(build(), self.path(name), partition_by)
+            df = build()
+            if partition_by:
+                df = df.hint("rebalance", *partition_by)
+            write_parquet(df, self.path(name), partition_by)
             self._stages[name] = self.path(name)
         return self.spark.read.parquet(self._stages[name])
 
@@ -148,19 +160,42 @@ class EventPipeline:
 
         return self.materialize("point_lookup", build)
 
-    def clean(self) -> DataFrame:
-        """Deduplicated events, one row per containing district (or one unmatched)."""
+    def clean_table(self) -> DataFrame:
+        """The written clean table with its ``event_month`` partition column.
+
+        Deduplicated events, one row per containing district (or one row
+        without a district).  Partitioning by event month lets jobs that only
+        need recent events skip older partitions.
+        """
 
         def build() -> DataFrame:
             matches = spatial.lookup_matches(self.point_lookup(), self.district_bounds())
             joined = spatial.attach_districts(self.deduped(), matches)
-            return joined.select(*CLEAN_COLUMNS)
+            return joined.select(*CLEAN_COLUMNS, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
 
-        return self.materialize("clean", build)
+        return self.materialize("clean", build, (MONTH_COLUMN,))
+
+    def clean(self) -> DataFrame:
+        """Deduplicated events, one row per containing district (or one unmatched)."""
+        return self.clean_table().select(*CLEAN_COLUMNS)
 
     def enriched(self) -> DataFrame:
         return enrich(self.clean())
 
+    def recent_enriched(self, days: int) -> DataFrame:
+        """Enriched events of the months that can hold the last ``days`` days.
+
+        The newest event date is read first (one value), so the month filter
+        is a literal that prunes partitions.  Rows older than ``days`` may
+        remain; window logic on the newest date still applies.
+        """
+        table = self.clean_table()
+        newest = table.agg(F.max("date")).first()[0]
+        if newest is None:
+            return self.enriched()
+        start = newest - dt.timedelta(days=days)
+        return enrich(table.where(F.col(MONTH_COLUMN) >= start.year * 100 + start.month).select(*CLEAN_COLUMNS))
+
 
 def enrich(clean: DataFrame) -> DataFrame:
     """Adds week, intensity, fallback labels and event family to clean rows."""

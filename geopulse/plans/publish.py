@@ -27,7 +27,7 @@ def publish_summary_csvs(pl: EventPipeline) -> dict[str, DataFrame]:
     tables = {
         "weekly_province": (products.weekly_province_index(e), WEEKLY_PROVINCE_SCHEMA),
         "district_summary": (products.district_summary(e), DISTRICT_SUMMARY_SCHEMA),
-        "map_comparison": (products.map_comparison(e), MAP_COMPARISON_SCHEMA),
+        "map_comparison": (products.map_comparison(pl.recent_enriched(60)), MAP_COMPARISON_SCHEMA),
     }
     out = {}
     for name, (df, schema) in tables.items():
@@ -51,11 +51,12 @@ def dashboard_documents(pl: EventPipeline, shared: list[DataFrame] | None = None
         return df
 
     e = pl.enriched()
+    recent = pl.recent_enriched(60)
     weekly = keep(products.weekly_province_index(e))
     axis = keep(products.week_axis(weekly))
     national = keep(products.national_weekly(weekly))
     summary = keep(products.district_summary(e))
-    comparison = keep(products.map_comparison(e))
+    comparison = keep(products.map_comparison(recent))
     dw = keep(products.district_weekly(e))
     fdw = keep(products.family_district_weekly(e))
     docs: dict[str, DataFrame] = {}
@@ -92,12 +93,12 @@ def dashboard_documents(pl: EventPipeline, shared: list[DataFrame] | None = None
         ["district_name", "province_name", "total_intensity"],
     )
     docs["map_lookup.json"] = documents.lookup_document(products.map_lookup(comparison), "pcode", LOOKUP_FIELDS)
-    by_family = products.map_lookup_by_family(e)
+    by_family = products.map_lookup_by_family(recent)
     for f in pl.params.families:
         docs[f"map_lookup_{f}.json"] = documents.lookup_document(
             by_family.where(F.col("event_family") == f), "pcode", LOOKUP_FIELDS
         )
-    table = products.district_table(summary, comparison, rollups.trailing_totals(e, ["pcode"], 7))
+    table = products.district_table(summary, comparison, rollups.trailing_totals(recent, ["pcode"], 7))
     docs["district_table.json"] = documents.records_document(
         table, ["position"], [c for c in table.columns if c != "position"]
     )

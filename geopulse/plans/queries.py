@@ -167,7 +167,7 @@ def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    return _publish_csv(pl, products.map_comparison(pl.enriched()), "map_comparison")
+    return _publish_csv(pl, products.map_comparison(pl.recent_enriched(60)), "map_comparison")
 
 
 def weekly_district_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.province_period_comparison(_pl(spark, data_dir).enriched())
+    return products.province_period_comparison(_pl(spark, data_dir).recent_enriched(60))
 
 
 def district_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,14 +307,15 @@ def top25_districts_by_intensity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _pl(spark, data_dir).enriched()
-    last7 = rollups.trailing_totals(e, ["pcode"], 7)
-    return products.district_table(products.district_summary(e), products.map_comparison(e), last7)
+    pl = _pl(spark, data_dir)
+    recent = pl.recent_enriched(60)
+    last7 = rollups.trailing_totals(recent, ["pcode"], 7)
+    return products.district_table(products.district_summary(pl.enriched()), products.map_comparison(recent), last7)
 
 
 def map_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    lookup = products.map_lookup(products.map_comparison(pl.enriched()))
+    lookup = products.map_lookup(products.map_comparison(pl.recent_enriched(60)))
     doc = documents.lookup_document(lookup, "pcode", ["curr", "prev", "change", "currEv", "prevEv"])
     write_json_document(doc, pl.path("products/map_lookup.json"))
     return lookup
@@ -322,7 +323,7 @@ def map_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_lookup_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    lookup = products.map_lookup_by_family(pl.enriched())
+    lookup = products.map_lookup_by_family(pl.recent_enriched(60))
     for fam in pl.params.families:
         part = lookup.where(F.col("event_family") == fam)
         doc = documents.lookup_document(part, "pcode", ["curr", "prev", "change", "currEv", "prevEv"])

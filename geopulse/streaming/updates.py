@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from geopulse.functions import month_key
 from geopulse.operators import cleaning, merge, spatial
 from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline, enrich, pipeline_for
@@ -62,7 +63,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def event_month(sqldate: F.Column) -> F.Column:
     """``yyyyMM`` of a ``yyyyMMdd`` key (integer division, no date parsing)."""
-    return F.floor(sqldate / F.lit(100)).cast("long")
+    return month_key(sqldate)
 
 
 def update_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -197,8 +198,7 @@ class StreamState:
         """Writes the tables of the base events (once per folder)."""
         if not self.maintain_clean or path_exists(self.pl.spark, self.folder("initialized")):
             return
-        base = self.pl.clean().withColumn(MONTH, event_month(F.col("SQLDATE")))
-        write_parquet(base, self.clean_path, (MONTH,))
+        write_parquet(self.pl.clean_table(), self.clean_path, (MONTH,))
         weekly = products.weekly_province_index(enrich(self.clean()))
         write_parquet(weekly, self.folder("weekly_province"), ("week",))
         self._refresh_comparison()
