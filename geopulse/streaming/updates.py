@@ -134,9 +134,14 @@ def affected_months(base: DataFrame, log: DataFrame, batch: DataFrame) -> DataFr
 
 
 def weeks_of_months(months: DataFrame) -> DataFrame:
-    """Every week (its Monday) that has a day in one of ``months``."""
-    first = F.to_date(F.concat(F.col(MONTH).cast("string"), F.lit("01")), "yyyyMMdd")
-    days = months.select(F.explode(F.sequence(first, F.last_day(first))).alias("d"))
+    """Every week (its Monday) that has a day in one of ``months``.
+
+    Months taken from malformed date keys (such as month 13) have no days
+    and are skipped.
+    """
+    first = F.try_to_date(F.concat(F.col(MONTH).cast("string"), F.lit("01")), "yyyyMMdd")
+    valid = months.select(first.alias("first")).where(F.col("first").isNotNull())
+    days = valid.select(F.explode(F.sequence(F.col("first"), F.last_day(F.col("first")))).alias("d"))
     return days.select(F.trunc("d", "week").alias("week")).distinct()
 
 

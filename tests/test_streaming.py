@@ -55,3 +55,11 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
     assert sorted(restarted.clean().collect()) == sorted(batch.clean().collect())
     assert sorted(restarted.weekly().collect()) == sorted(products.weekly_province_index(batch.enriched()).collect())
     assert sorted(restarted.comparison().collect()) == sorted(products.map_comparison(batch.enriched()).collect())
+
+
+def test_weeks_of_months_skips_malformed_months(spark):
+    from geopulse.streaming.updates import weeks_of_months
+
+    months = spark.createDataFrame([(202513,), (202402,)], "event_month long")
+    weeks = sorted(r[0].isoformat() for r in weeks_of_months(months).collect())
+    assert weeks[0] == "2024-01-29" and weeks[-1] == "2024-02-26" and len(weeks) == 5
