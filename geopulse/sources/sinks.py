@@ -25,11 +25,21 @@ _CSV_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet table, optionally partitioned by columns."""
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False
+) -> None:
+    """Overwrite a Parquet table, optionally partitioned by columns.
+
+    A partitioned write carries a rebalance hint on the partition columns:
+    rows of one partition value meet in few tasks (few files per partition),
+    while adaptive execution still splits a value that holds a large share of
+    the rows.  ``dynamic`` replaces only the partitions present in ``df``.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 

@@ -24,6 +24,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,13 +238,20 @@ class StreamState:
 
         A value with no fresh rows gets an empty partition, so rows that moved
         away do not linger.  The values are months or weeks, a short list.
+        ``fresh`` is persisted for the write and the check, so it is computed
+        once; a lost executor recomputes it from its (unchanged) inputs.
         """
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-        emptied = expected.join(fresh.select(column).distinct(), column, "left_anti")
-        schema = fresh.drop(column).schema
-        for row in emptied.toLocalIterator():
-            value = row[column].isoformat() if hasattr(row[column], "isoformat") else row[column]
-            write_parquet(self.pl.spark.createDataFrame([], schema), f"{path}/{column}={value}")
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_parquet(fresh, path, (column,), dynamic=True)
+            emptied = expected.join(fresh.select(column).distinct(), column, "left_anti")
+            schema = fresh.drop(column).schema
+            # At most the months or weeks this batch touched: a short list.
+            for row in emptied.collect():
+                value = row[column].isoformat() if hasattr(row[column], "isoformat") else row[column]
+                write_parquet(self.pl.spark.createDataFrame([], schema), f"{path}/{column}={value}")
+        finally:
+            fresh.unpersist()
 
     def _refresh_clean(self, batch_id: int) -> DataFrame:
         base = self.pl.event_records()
