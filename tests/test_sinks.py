@@ -34,3 +34,39 @@ def test_json_documents_parse_back(spark, scratch):
     write_json_document(documents.records_document(df, ["pos"], ["k", "v"]), path)
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(path + "/part-*"))
     assert json.loads(text) == [{"k": "a", "v": 0.5}, {"k": "b", "v": 1.5}]
+
+
+def test_geojson_boundaries_read_polygons_and_multipolygons(spark, scratch):
+    from geopulse.sources import read_boundaries_geojson
+
+    square = [[100.0, 0.0], [101.0, 0.0], [101.0, 1.0], [100.0, 1.0], [100.0, 0.0]]
+    doc = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"ADM2_PCODE": "ID0101", "ADM2_EN": "Kota Satu", "ADM1_PCODE": "ID01", "ADM1_EN": "Satu "},
+             "geometry": {"type": "Polygon", "coordinates": [square]}},
+            {"type": "Feature", "properties": {"ADM2_PCODE": "ID0102", "ADM2_EN": "NA", "ADM1_PCODE": "ID01", "ADM1_EN": "Satu "},
+             "geometry": {"type": "MultiPolygon", "coordinates": [[square], [[[102.0, 0.0], [103.0, 0.0], [103.0, 1.0], [102.0, 0.0]]]]}},
+        ],
+    }
+    path = os.path.join(scratch, "bounds.geojson")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(doc, f)
+    rows = {r["ADM2_PCODE"]: r for r in read_boundaries_geojson(spark, path).collect()}
+    assert rows["ID0101"]["geometry"] == [[square]]
+    assert len(rows["ID0102"]["geometry"]) == 2 and rows["ID0102"]["ADM2_EN"] == "NA"
+    assert rows["ID0101"]["ADM1_EN"] == "Satu "
+
+
+def test_published_geojson_reads_back(spark, small_dir, scratch):
+    from geopulse.plans.pipeline import EventPipeline
+    from geopulse.plans.publish import publish_boundaries
+    from geopulse.sources import read_boundaries_geojson
+
+    pl = EventPipeline(spark, small_dir, workspace=scratch)
+    simplified = publish_boundaries(pl)
+    back = read_boundaries_geojson(spark, pl.path("products/districts.geojson"), code="pcode", name="district",
+                                   parent_name="province")
+    got = {r["ADM2_PCODE"]: (r["ADM2_EN"], r["ADM1_EN"], r["geometry"]) for r in back.collect()}
+    want = {r["pcode"]: (r["district"], r["province"], r["geometry"]) for r in simplified.collect()}
+    assert got == want and len(got) > 300
