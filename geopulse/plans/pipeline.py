@@ -80,6 +80,7 @@ class EventPipeline:
     band_degrees: float = spatial.DEFAULT_BAND_DEGREES
     events_table: str = "event_records"
     _stages: dict[str, str] = field(default_factory=dict, repr=False)
+    _schemas: dict[str, T.StructType] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if not self.workspace:
@@ -99,11 +100,17 @@ class EventPipeline:
         return f"{self.workspace}/{name}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Writes a stage once per pipeline and reads it back."""
+        """Writes a stage once per pipeline and reads it back with its own schema.
+
+        The schema is kept from the built frame, so an empty stage (a
+        partitioned write of no rows leaves no data files) still reads back.
+        """
         if name not in self._stages:
-            write_parquet(build(), self.path(name), partition_by)
+            df = build()
+            write_parquet(df, self.path(name), partition_by)
             self._stages[name] = self.path(name)
-        return self.spark.read.parquet(self._stages[name])
+            self._schemas[name] = df.schema
+        return self.spark.read.schema(self._schemas[name]).parquet(self._stages[name])
 
     # -- extract ----------------------------------------------------------
     def extract_selection(self) -> DataFrame:

@@ -210,8 +210,12 @@ class StreamState:
         self._refresh_comparison()
         write_parquet(self.pl.spark.range(1), self.folder("initialized"))
 
+    def clean_table(self) -> DataFrame:
+        """The maintained clean table with its month column, read with a declared schema."""
+        return self.pl.spark.read.schema(self.pl.clean_table().schema).parquet(self.clean_path)
+
     def clean(self) -> DataFrame:
-        return self.pl.spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
+        return self.clean_table().select(*CLEAN_COLUMNS)
 
     def weekly(self) -> DataFrame:
         cols = WEEKLY_PROVINCE_SCHEMA.fieldNames()
@@ -265,14 +269,14 @@ class StreamState:
     def _refresh_weekly(self, months: DataFrame) -> None:
         weeks = weeks_of_months(months)
         needed = months_of_weeks(weeks)
-        clean = self.pl.spark.read.parquet(self.clean_path)
+        clean = self.clean_table()
         # The semi join on the partition column lets Spark prune partitions.
         part = clean.join(F.broadcast(needed), MONTH, "left_semi").select(*CLEAN_COLUMNS)
         rows = enrich(part).join(F.broadcast(weeks), "week", "left_semi")
         self._overwrite_partitions(products.weekly_province_index(rows), self.folder("weekly_province"), "week", weeks)
 
     def _refresh_comparison(self, days: int = 30) -> None:
-        clean = self.pl.spark.read.parquet(self.clean_path)
+        clean = self.clean_table()
         newest = clean.agg(F.max("date")).first()[0]
         recent = clean
         if newest is not None:
