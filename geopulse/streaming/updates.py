@@ -262,7 +262,12 @@ class StreamState:
         log = self.log.read()
         batch = log.where(F.col("batch_id") == batch_id)
         months = self.pl.materialize(f"{self.name}/months/batch_id={batch_id}", lambda: affected_months(base, log, batch))
-        fresh = clean_rows(current_in_months(base, log, months), self.pl)
+        # The current rows of the touched months are written once per batch, so
+        # the size checks and the write below do not resolve versions twice.
+        current = self.pl.materialize(
+            f"{self.name}/current/batch_id={batch_id}", lambda: current_in_months(base, log, months)
+        )
+        fresh = clean_rows(current, self.pl)
         self._overwrite_partitions(fresh, self.clean_path, MONTH, months)
         return months
 
