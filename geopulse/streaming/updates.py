@@ -15,7 +15,8 @@ folder.  Each micro-batch is handled in ``foreachBatch``:
    by event month; a batch recomputes only the months that any version of
    its event ids falls in (a correction may move an event between months),
    because dedup keys and spatial matches never cross a month.  The weekly
-   index and the 30-day comparison are re-aggregated from the clean table.
+   index is rewritten only for the weeks touching those months, and the
+   30-day comparison is re-aggregated from the last months of the clean table.
 """
 
 from __future__ import annotations
@@ -146,10 +147,25 @@ def weeks_of_months(months: DataFrame) -> DataFrame:
     return days.select(F.trunc("d", "week").alias("week")).distinct()
 
 
-def months_of_weeks(weeks: DataFrame) -> DataFrame:
-    """Every event month holding a day of one of ``weeks``."""
-    ends = weeks.select(F.col("week").alias("d")).unionByName(weeks.select(F.date_add("week", 6).alias("d")))
-    return ends.select(event_month(F.date_format("d", "yyyyMMdd").cast("long")).alias(MONTH)).distinct()
+WEEK_MONTH = "week_month"
+
+
+def week_month(week: F.Column) -> F.Column:
+    """``yyyyMM`` of a week's Monday: the partition of the weekly index."""
+    return F.date_format(week, "yyyyMM").cast("long")
+
+
+def week_months_touched(months: DataFrame) -> DataFrame:
+    """Partitions of the weekly index holding a week with a day in ``months``."""
+    return weeks_of_months(months).select(week_month(F.col("week")).alias(WEEK_MONTH)).distinct()
+
+
+def months_with_next(week_months: DataFrame) -> DataFrame:
+    """Event months that can hold days of the weeks starting in ``week_months``."""
+    first = F.try_to_date(F.concat(F.col(WEEK_MONTH).cast("string"), F.lit("01")), "yyyyMMdd")
+    starts = week_months.select(first.alias("d")).where(F.col("d").isNotNull())
+    both = starts.unionByName(starts.select(F.add_months("d", 1).alias("d")))
+    return both.select(F.date_format("d", "yyyyMM").cast("long").alias(MONTH)).distinct()
 
 
 def clean_rows(events: DataFrame, pl: EventPipeline) -> DataFrame:
@@ -179,9 +195,10 @@ class StreamState:
 
     With ``maintain_clean`` the run keeps three tables current: the clean
     table (partitioned by event month), the weekly province index
-    (partitioned by week; a batch rewrites only the weeks of the months it
-    touched) and the 30-day district comparison (recomputed from the
-    partitions of the last two months before the newest event).
+    (partitioned by the month of each week's Monday; a batch rewrites only
+    the partitions whose weeks touch the months it changed) and the 30-day
+    district comparison (recomputed from the partitions of the last two
+    months before the newest event).
     """
 
     pl: EventPipeline
@@ -206,7 +223,8 @@ class StreamState:
             return
         write_parquet(self.pl.clean_table(), self.clean_path, (MONTH,))
         weekly = products.weekly_province_index(enrich(self.clean()))
-        write_parquet(weekly, self.folder("weekly_province"), ("week",))
+        weekly = weekly.withColumn(WEEK_MONTH, week_month(F.col("week")))
+        write_parquet(weekly, self.folder("weekly_province"), (WEEK_MONTH,))
         self._refresh_comparison()
         write_parquet(self.pl.spark.range(1), self.folder("initialized"))
 
@@ -219,7 +237,8 @@ class StreamState:
 
     def weekly(self) -> DataFrame:
         cols = WEEKLY_PROVINCE_SCHEMA.fieldNames()
-        return self.pl.spark.read.schema(WEEKLY_PROVINCE_SCHEMA).parquet(self.folder("weekly_province")).select(*cols)
+        schema = T.StructType(WEEKLY_PROVINCE_SCHEMA.fields + [T.StructField(WEEK_MONTH, T.LongType())])
+        return self.pl.spark.read.schema(schema).parquet(self.folder("weekly_province")).select(*cols)
 
     def comparison(self) -> DataFrame:
         return self.pl.spark.read.schema(MAP_COMPARISON_SCHEMA).parquet(self.folder("map_comparison"))
@@ -272,13 +291,19 @@ class StreamState:
         return months
 
     def _refresh_weekly(self, months: DataFrame) -> None:
-        weeks = weeks_of_months(months)
-        needed = months_of_weeks(weeks)
-        clean = self.clean_table()
-        # The semi join on the partition column lets Spark prune partitions.
-        part = clean.join(F.broadcast(needed), MONTH, "left_semi").select(*CLEAN_COLUMNS)
-        rows = enrich(part).join(F.broadcast(weeks), "week", "left_semi")
-        self._overwrite_partitions(products.weekly_province_index(rows), self.folder("weekly_province"), "week", weeks)
+        """Recomputes the weekly-index partitions whose weeks touch ``months``.
+
+        The weekly index is partitioned by the month of each week's Monday;
+        those weeks can hold days of that month and the next, so only those
+        clean-table partitions are read (the semi join on the partition
+        column lets Spark prune the rest).
+        """
+        touched = week_months_touched(months)
+        clean = self.clean_table().join(F.broadcast(months_with_next(touched)), MONTH, "left_semi")
+        rows = enrich(clean.select(*CLEAN_COLUMNS)).withColumn(WEEK_MONTH, week_month(F.col("week")))
+        rows = rows.join(F.broadcast(touched), WEEK_MONTH, "left_semi")
+        fresh = products.weekly_province_index(rows).withColumn(WEEK_MONTH, week_month(F.col("week")))
+        self._overwrite_partitions(fresh, self.folder("weekly_province"), WEEK_MONTH, touched)
 
     def _refresh_comparison(self, days: int = 30) -> None:
         clean = self.clean_table()
