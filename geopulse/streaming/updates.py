@@ -10,7 +10,8 @@ folder.  Each micro-batch is handled in ``foreachBatch``:
 2. The current event table is the base table merged with the log on read:
    per id the greatest ``DATEADDED`` wins, a delivery beating a base row of
    the same ``DATEADDED``.  A late, older delivery never overwrites a newer
-   version, and a re-sent row changes nothing.
+   version, and a re-sent row changes nothing.  Compaction folds the log
+   into a new base snapshot, after which only later deliveries are merged.
 3. Derived tables are maintained from there.  The clean table is partitioned
    by event month; a batch recomputes only the months that any version of
    its event ids falls in (a correction may move an event between months),
@@ -243,8 +244,46 @@ class StreamState:
     def comparison(self) -> DataFrame:
         return self.pl.spark.read.schema(MAP_COMPARISON_SCHEMA).parquet(self.folder("map_comparison"))
 
+    def _compacted_version(self) -> int | None:
+        """Highest batch id folded into a base snapshot, or None."""
+        path = self.folder("base")
+        if not path_exists(self.pl.spark, path):
+            return None
+        schema = T.StructType(EVENT_RECORD_SCHEMA.fields + [T.StructField("version", T.LongType())])
+        return self.pl.spark.read.schema(schema).parquet(path).agg(F.max("version")).first()[0]
+
+    def base(self) -> DataFrame:
+        """The event table the log applies to: the newest snapshot, or the source."""
+        version = self._compacted_version()
+        if version is None:
+            return self.pl.event_records()
+        schema = T.StructType(EVENT_RECORD_SCHEMA.fields + [T.StructField("version", T.LongType())])
+        snap = self.pl.spark.read.schema(schema).parquet(self.folder("base"))
+        return snap.where(F.col("version") == version).select(*EVENT_RECORD_COLUMNS)
+
+    def deliveries(self) -> DataFrame:
+        """Logged deliveries not yet folded into the base snapshot."""
+        version = self._compacted_version()
+        log = self.log.read()
+        return log if version is None else log.where(F.col("batch_id") > version)
+
+    def compact(self) -> None:
+        """Folds the logged deliveries into a new base snapshot.
+
+        The snapshot holds one row per event id (its current version), under
+        ``version = <last folded batch id>``; later batches apply to it, so the
+        work per batch no longer grows with the number of past deliveries.
+        Earlier snapshots and log folders are left in place.
+        """
+        log = self.deliveries()
+        last = log.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        merged = current_events(self.base(), log)
+        write_parquet(merged, f"{self.folder('base')}/version={last}")
+
     def events(self) -> DataFrame:
-        return current_events(self.pl.event_records(), self.log.read())
+        return current_events(self.base(), self.deliveries())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: log the delivery, then refresh derived tables."""
@@ -277,8 +316,8 @@ class StreamState:
             fresh.unpersist()
 
     def _refresh_clean(self, batch_id: int) -> DataFrame:
-        base = self.pl.event_records()
-        log = self.log.read()
+        base = self.base()
+        log = self.deliveries()
         batch = log.where(F.col("batch_id") == batch_id)
         months = self.pl.materialize(f"{self.name}/months/batch_id={batch_id}", lambda: affected_months(base, log, batch))
         # The current rows of the touched months are written once per batch, so
@@ -340,11 +379,12 @@ def _state(spark: SparkSession, data_dir: str, maintain_clean: bool) -> StreamSt
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the updates into the event table; returns the table after the stream.
 
-    The merged table is compacted into the workspace once the stream has
-    consumed everything available.
+    Once the stream has consumed everything available, the delivery log is
+    folded into a base snapshot, which is the upserted event table.
     """
     state = _state(spark, data_dir, maintain_clean=False)
-    return state.pl.materialize("stream_ingest/compacted", state.events)
+    state.compact()
+    return state.base()
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
     for i, p in enumerate(parts[:2]):
         os.rename(p, os.path.join(incoming, f"delivery{i}.parquet"))
     state.run(incoming, max_files_per_trigger=1)
+    # Fold the first deliveries into a base snapshot; later batches apply to it.
+    state.compact()
     for i, p in enumerate(parts[2:], start=2):
         os.rename(p, os.path.join(incoming, f"delivery{i}.parquet"))
     restarted = StreamState(EventPipeline(spark, small_dir, workspace=pl.workspace), name="s", maintain_clean=True)
@@ -44,6 +46,7 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
 
     batches = restarted.log.read().select("batch_id").distinct().count()
     assert batches >= 4
+    assert restarted.deliveries().select("batch_id").distinct().count() < batches
     want = merge.newest_versions(pl.event_records(), pl.event_updates())
     assert sorted(restarted.events().collect()) == sorted(want.collect())
 
