@@ -205,6 +205,7 @@ class StreamState:
     pl: EventPipeline
     name: str = "stream"
     maintain_clean: bool = True
+    compact_every: int | None = None
     after_batch: list[Callable[[int], None]] = field(default_factory=list)
 
     def folder(self, part: str) -> str:
@@ -294,6 +295,10 @@ class StreamState:
             self._refresh_comparison()
         for hook in self.after_batch:
             hook(batch_id)
+        # Folding after the refresh keeps a replayed batch harmless: its rows
+        # are already in the snapshot and it finds nothing left to apply.
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _overwrite_partitions(self, fresh: DataFrame, path: str, column: str, expected: DataFrame) -> None:
         """Replaces the partitions of ``expected`` values by ``fresh``'s rows.

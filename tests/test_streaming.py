@@ -32,7 +32,7 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
     os.makedirs(incoming)
     parts = _split_updates(spark, small_dir, os.path.join(scratch, "staged"))
     pl = EventPipeline(spark, small_dir, workspace=os.path.join(scratch, "ws"))
-    state = StreamState(pl, name="s", maintain_clean=True)
+    state = StreamState(pl, name="s", maintain_clean=True, compact_every=3)
     # First run sees two deliveries, the restarted run the other two.
     for i, p in enumerate(parts[:2]):
         os.rename(p, os.path.join(incoming, f"delivery{i}.parquet"))
@@ -41,12 +41,15 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
     state.compact()
     for i, p in enumerate(parts[2:], start=2):
         os.rename(p, os.path.join(incoming, f"delivery{i}.parquet"))
-    restarted = StreamState(EventPipeline(spark, small_dir, workspace=pl.workspace), name="s", maintain_clean=True)
+    restarted = StreamState(
+        EventPipeline(spark, small_dir, workspace=pl.workspace), name="s", maintain_clean=True, compact_every=3
+    )
     restarted.run(incoming, max_files_per_trigger=1)
 
     batches = restarted.log.read().select("batch_id").distinct().count()
     assert batches >= 4
     assert restarted.deliveries().select("batch_id").distinct().count() < batches
+    assert restarted._compacted_version() >= 2
     want = merge.newest_versions(pl.event_records(), pl.event_updates())
     assert sorted(restarted.events().collect()) == sorted(want.collect())
 
