@@ -461,7 +461,7 @@ STREAM_WEEKLY_PROVINCE_INDEX_SQL = _MERGED_BASE + f",\n{_WEEKLY}\nSELECT * FROM
 STREAM_MAP_COMPARISON_SQL = _MERGED_BASE + f",\n{_ANCHOR}\n" + _comparison("pcode")
 
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
-ORACLE_SQL = {
+SQL_BY_JOB = {
     "extract_events": EXTRACT_EVENTS_SQL,
     "extract_funnel": EXTRACT_FUNNEL_SQL,
     "date_span": DATE_SPAN_SQL,

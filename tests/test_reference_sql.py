@@ -49,14 +49,14 @@ def duck(data_root):
     return connect
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(reference_sql.SQL_BY_JOB))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, duck, data_root, name, folder):
     if folder == "odd" and name.startswith("stream_"):
         pytest.skip("streaming jobs are checked on the smallest tables")
     path = os.path.join(data_root, folder)
     got = JOBS[name](spark, path)
-    want = duck(path).execute(reference_sql.ORACLE_SQL[name]).df()
+    want = duck(path).execute(reference_sql.SQL_BY_JOB[name]).df()
     cols = list(got.columns)
     assert [c.lower() for c in cols] == [c.lower() for c in want.columns]
     want.columns = cols
