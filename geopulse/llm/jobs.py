@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import languages, packing, personal_data, simhash
+from geopulse.llm import archives, inner_products, languages, neighbours, packing, personal_data, simhash
 from geopulse.llm.token_ids import tokenizer_file
 
 
@@ -43,3 +43,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digest(pieces: DataFrame) -> DataFrame:
     """Replaces the ids of packed pieces by their CRC-32."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer inner products for every hundredth embedding, against all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return inner_products.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth embedding, against all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to deduplicated web archives and lists the records read back from them."""
+    written = archives.write_archives(_table(spark, data_dir, "pages"))
+    return archives.read_archives(spark, written, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
