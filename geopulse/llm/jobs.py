@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import archives, inner_products, languages, neighbours, packing, personal_data, simhash
+from geopulse.llm import archives, inner_products, languages, neighbours, packing, personal_data, pieces, simhash, token_store
 from geopulse.llm.token_ids import tokenizer_file
 
 
@@ -61,3 +63,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to deduplicated web archives and lists the records read back from them."""
     written = archives.write_archives(_table(spark, data_dir, "pages"))
     return archives.read_archives(spark, written, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed shards and digests what is read back."""
+    shards = token_store.write_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), vocabulary=50257)
+    found = token_store.read_tokens(shards)
+    return found.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text again."""
+    documents = _table(spark, data_dir, "documents")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    encoded = pieces.encode_pieces(documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")), model)
+    decoded = pieces.decode_pieces(encoded, model)
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.xxhash64("text") == F.col("text_hash")).alias("restored"))

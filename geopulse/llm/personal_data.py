@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geopulse.llm.matches import located
+
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -82,6 +84,10 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _check(kind: str) -> Callable[[Column], Column]:
+    return lambda m: _holds(kind, m["match"])
+
+
 def _scored(text: Column, order: int, kind: Kind) -> Callable[[Column], Column]:
     """Turns a checked match into a span whose score counts the words around it."""
 
@@ -112,20 +118,7 @@ def with_spans(documents: DataFrame) -> DataFrame:
         name = f"_{kind.name}_matches"
         names.append(name)
         out = out.withColumn(name, F.when(text.rlike(kind.sign), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))))
-        # The text between matches gives their positions: each match starts after all gaps and matches before it.
-        gaps = F.split(text, kind.pattern, -1)
-        placed = F.aggregate(
-            F.arrays_zip(F.col(name).alias("match"), F.slice(gaps, 1, F.size(name)).alias("gap")),
-            F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<match:string,start:int>>)").alias("found")),
-            lambda a, m: F.struct(
-                (a["at"] + F.length(m["gap"]) + F.length(m["match"])).alias("at"),
-                F.when(_holds(kind.name, m["match"]), F.concat(a["found"], F.array(F.struct(m["match"].alias("match"), (a["at"] + F.length(m["gap"])).alias("start")))))
-                .otherwise(a["found"])
-                .alias("found"),
-            ),
-            lambda a: a["found"],
-        )
-
+        placed = F.filter(located(text, F.col(name), kind.pattern), _check(kind.name))
         spans = F.filter(F.transform(placed, _scored(text, order, kind)), lambda s: s["score"] >= MIN_SCORE)
         out = out.withColumn(name, F.when(F.size(name) > 0, spans))
     every = F.array_sort(F.flatten(F.array_compact(F.array(*names))))
