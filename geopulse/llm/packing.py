@@ -166,7 +166,7 @@ def running_total_by_kind(pieces: DataFrame) -> DataFrame:
 def fill(stream: DataFrame, gaps: DataFrame, first: int, length: int) -> DataFrame:
     """Lays the stream of pieces end to end into the gaps, then into new sequences from number first on."""
     pieces = stored(running_total(stream, "part", "piece", "length", "at"), "stream")
-    gaps = gaps.select("sequence_id", "offset", (length - F.col("offset")).alias("room"), F.floor(F.col("sequence_id") / 4096).alias("part"))
+    gaps = gaps.select("sequence_id", "offset", (length - F.col("offset")).alias("room"), F.floor(F.col("sequence_id") / 1024).alias("part"))
     gaps = stored(running_total(gaps, "part", "sequence_id", "room", "at").select("sequence_id", "offset", "room", "at"), "gaps")
     need, have = (x.agg(F.coalesce(F.sum(c), F.lit(0))).first()[0] for x, c in ((pieces, "length"), (gaps, "room")))
     more = pieces.sparkSession.range(max(0, -(-(need - have) // length))).select(
