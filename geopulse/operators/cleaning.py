@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,25 +48,6 @@ def _minus_months(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(day.day, last))
 
 
-def filter_country(df: DataFrame, code: str = "ID") -> DataFrame:
-    """Rows whose country code equals ``code`` exactly."""
-    return df.where(F.col("ActionGeo_CountryCode") == F.lit(code))
-
-
-def filter_code_family(df: DataFrame, families: Sequence[str] = DEFAULT_FAMILIES) -> DataFrame:
-    """Rows whose event code starts with one of the families."""
-    return df.where(family_predicate(F.col("EventCode"), families))
-
-
-def filter_lookback(df: DataFrame, cutoff_key: int) -> DataFrame:
-    """Rows dated on or after the cutoff, compared on the bare integer key.
-
-    Comparing ``SQLDATE`` itself (not a parsed date) keeps the predicate
-    pushable to the Parquet scan.
-    """
-    return df.where(F.col("SQLDATE") >= F.lit(cutoff_key))
-
-
 def extract_predicate(params: ExtractParams) -> Column:
     """The three extract predicates as one pushable condition."""
     return (

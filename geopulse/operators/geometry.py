@@ -132,59 +132,72 @@ def _on_segment(a, b, c):
     )
 
 
-def _bad_rings(rings: list[np.ndarray]) -> set[int]:
-    """Rings involved in a crossing or touching between non-adjacent segments."""
-    segs, owner, index = [], [], []
-    for r_id, r in enumerate(rings):
-        for s in range(len(r) - 1):
-            segs.append((r[s], r[s + 1]))
-            owner.append(r_id)
-            index.append(s)
-    if len(segs) < 2:
-        return set()
-    a = np.array([s[0] for s in segs])
-    b = np.array([s[1] for s in segs])
-    owner_a = np.array(owner)
-    idx = np.array(index)
+def _contacts(rings: list[np.ndarray]) -> set[tuple[int, int, bool]]:
+    """Pairs of rings with segments that meet though they are not neighbours: ring, ring, whether they cross.
+
+    Segments are visited by their least x, and each is compared with those that begin
+    before it ends, a bounded number of pairs at a time.
+    """
+    a, b = np.concatenate([r[:-1] for r in rings]), np.concatenate([r[1:] for r in rings])
     sizes = np.array([len(r) - 1 for r in rings])
-    i, j = np.triu_indices(len(segs), 1)
-    same = owner_a[i] == owner_a[j]
-    n = sizes[owner_a[i]]
-    adjacent = same & ((np.abs(idx[i] - idx[j]) == 1) | (np.abs(idx[i] - idx[j]) == n - 1))
-    pa, pb, qa, qb = a[i], b[i], a[j], b[j]
-    o1, o2, o3, o4 = _orient(pa, pb, qa), _orient(pa, pb, qb), _orient(qa, qb, pa), _orient(qa, qb, pb)
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    touch = (
-        ((o1 == 0) & _on_segment(pa, pb, qa))
-        | ((o2 == 0) & _on_segment(pa, pb, qb))
-        | ((o3 == 0) & _on_segment(qa, qb, pa))
-        | ((o4 == 0) & _on_segment(qa, qb, pb))
-    )
-    hit = (proper | touch) & ~adjacent
-    return set(owner_a[i[hit]].tolist()) | set(owner_a[j[hit]].tolist())
+    owner = np.repeat(np.arange(len(rings)), sizes)
+    place = np.arange(len(a)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    low, high = np.minimum(a, b), np.maximum(a, b)
+    order = np.argsort(low[:, 0], kind="stable")
+    reach = np.searchsorted(low[order, 0], high[order, 0], side="right") - np.arange(len(order)) - 1
+    found = set()
+    done = np.cumsum(reach)
+    start = 0
+    while start < len(order):
+        stop = max(start + 1, int(np.searchsorted(done, (done[start - 1] if start else 0) + 1_000_000, side="right")))
+        n = reach[start:stop]
+        first = np.repeat(np.arange(start, stop), n)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n)
+        i, j = order[first], order[second]
+        near = (low[i, 1] <= high[j, 1]) & (low[j, 1] <= high[i, 1])
+        i, j = i[near], j[near]
+        gap = np.abs(place[i] - place[j])
+        apart = (owner[i] != owner[j]) | ((gap != 1) & (gap != sizes[owner[i]] - 1))
+        i, j = i[apart], j[apart]
+        pa, pb, qa, qb = a[i], b[i], a[j], b[j]
+        o1, o2, o3, o4 = _orient(pa, pb, qa), _orient(pa, pb, qb), _orient(qa, qb, pa), _orient(qa, qb, pb)
+        cross = (o1 * o2 < 0) & (o3 * o4 < 0)
+        touch = (
+            ((o1 == 0) & _on_segment(pa, pb, qa))
+            | ((o2 == 0) & _on_segment(pa, pb, qb))
+            | ((o3 == 0) & _on_segment(qa, qb, pa))
+            | ((o4 == 0) & _on_segment(qa, qb, pb))
+        )
+        hit = cross | touch
+        rings_hit = np.sort(np.stack([owner[i[hit]], owner[j[hit]]], axis=1), axis=1)
+        found |= {(int(p), int(q), bool(c)) for p, q, c in zip(*rings_hit.T, cross[hit], strict=True)}
+        start = stop
+    return found
+
+
+def _without_repeats(ring: np.ndarray) -> np.ndarray:
+    """The ring without vertices equal to the one before; a ring with fewer than three others stays as it is."""
+    kept = ring[np.concatenate([[True], (np.diff(ring, axis=0) != 0).any(axis=1)])] if len(ring) else ring
+    return kept if len(kept) >= 4 else ring
 
 
 def simplify_geometry(geometry: list, tol: float = DEFAULT_TOLERANCE) -> list:
     """Simplifies every ring of a multipolygon, repairing crossings.
 
-    Rings whose simplified form crosses or touches itself or another ring of
-    the same district are simplified again with half the tolerance, down to
-    the original ring, so the output is never less valid than the input.
+    Rings whose simplified form crosses or touches itself or another ring of the
+    same district, where the input does not, are simplified again with half the
+    tolerance, at last not at all. Each round moves a ring closer to its input, whose
+    contacts are allowed, so the rounds end.
     """
     originals = [[_close(np.asarray([np.asarray(v, dtype=float)[:2] for v in ring], dtype=float).reshape(-1, 2)) for ring in part] for part in geometry]
-    flat = [r for part in originals for r in part]
+    flat = [_without_repeats(r) for part in originals for r in part]
     tols = [tol] * len(flat)
     out = [simplify_ring(r, tol) for r in flat]
-    baseline = _bad_rings(flat)
-    for _ in range(40):
-        bad = _bad_rings(out) - baseline
-        if not bad:
-            break
+    allowed = _contacts(flat) if flat else set()
+    while bad := {ring for *pair, cross in (_contacts(out) if flat else set()) - allowed for ring in pair if tols[ring] > 0}:
         for k in bad:
             tols[k] = tols[k] / 2 if tols[k] > 1e-9 else 0.0
             out[k] = simplify_ring(flat[k], tols[k])
-    else:
-        out = flat
     result, pos = [], 0
     for part in originals:
         result.append([out[pos + k].tolist() for k in range(len(part))])
@@ -208,7 +221,8 @@ def simplify_boundaries(bounds: DataFrame, tolerance: float = DEFAULT_TOLERANCE)
                 {"pcode": pdf["pcode"], "district": pdf["district"], "province": pdf["province"], "geometry": geoms}
             )
 
-    return src.mapInPandas(run, src.schema)
+    tasks = int(bounds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return src.repartition(tasks, "pcode").mapInPandas(run, src.schema)
 
 
 def _as_lists(geom) -> list:

@@ -38,6 +38,9 @@ def summary_statistics(df: DataFrame, measures: Sequence[str], places: int = 3)
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures])
         )
     )
+    # One null value per measure gives every measure a row, also over an empty table.
+    named = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(None).cast("double").alias("x")) for m in measures])
+    long = long.unionByName(df.sparkSession.range(1).select(F.inline(named)))
     x = F.col("x")
     q = F.percentile(x, [0.25, 0.5, 0.75])
     stats = long.groupBy("measure").agg(
@@ -100,12 +103,3 @@ def table_shape(df: DataFrame, distinct: dict[str, str]) -> DataFrame:
         F.lit(len(df.columns)).cast("int").alias("columns"),
         *[F.count_distinct(F.col(c)).alias(name) for name, c in distinct.items()],
     )
-
-
-def stage_rows(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """``stage, stage_order, rows`` from one-row frames holding a ``rows`` column."""
-    parts = [df.select(F.lit(name).alias("stage"), F.lit(i).cast("int").alias("stage_order"), F.col("rows").cast("long")) for i, (name, df) in enumerate(stages, start=1)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions import iso_label, round_half_even
+from geopulse.functions import round_half_even
 
 
 def week_axis(weekly: DataFrame) -> DataFrame:
@@ -120,19 +120,10 @@ def ranked_series(
     Columns: keys, ``rank``, ``label``, ``data`` (one double per axis week).
     """
     group = [*keys, name_col]
-    totals = sparse.groupBy(*group).agg(F.sum(value).alias("_total"))
+    totals = sparse.groupBy(*group).agg(round_half_even(F.sum(value), 2).alias("_total"))
     top = top_k(totals, [F.col("_total").desc(), F.col(name_col).asc()], k, keys)
     chosen = sparse.join(top.select(*group, "rank"), group, "left_semi")
     arrays = dense_arrays(chosen, group, value, axis)
     return top.join(arrays, group, "inner").select(
         *keys, "rank", F.col(name_col).alias("label"), "data"
     )
-
-
-def with_week_label(df: DataFrame, col: str = "week") -> DataFrame:
-    """Replaces a date column by its ``yyyy-MM-dd`` text."""
-    return df.withColumn(col, iso_label(F.col(col)))
-
-
-def round2(c: Column) -> Column:
-    return round_half_even(c, 2)

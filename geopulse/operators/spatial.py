@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 FIXED_POINT_SCALE = 10_000_000  # integer units per degree
 DEFAULT_BAND_DEGREES = 0.05
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fixed_point(degrees: Column) -> Column:
@@ -104,13 +103,8 @@ def banded_edges(bounds: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES)
     return e.withColumn("e_band", F.explode(F.sequence(lo, hi)))
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcasts a frame only after counting it under the limit."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def _edge_hits(
-    points: DataFrame, bounds: DataFrame, band_degrees: float, broadcast_limit: int, how: str
+    points: DataFrame, bounds: DataFrame, band_degrees: float, how: str
 ) -> DataFrame:
     """Points joined to the candidate edges of their band, with per-edge tests.
 
@@ -125,7 +119,7 @@ def _edge_hits(
             "py": fixed_point(F.col("ActionGeo_Lat")),
         }
     ).withColumn("p_band", F.floor(F.col("py") / F.lit(band)))
-    edges = _maybe_broadcast(banded_edges(bounds, band_degrees), broadcast_limit)
+    edges = banded_edges(bounds, band_degrees)
 
     px, py = F.col("px"), F.col("py")
     cond = (
@@ -152,7 +146,6 @@ def points_in_districts(
     points: DataFrame,
     bounds: DataFrame,
     band_degrees: float = DEFAULT_BAND_DEGREES,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Pairs ``(ActionGeo_Lat, ActionGeo_Long, ADM2_PCODE)`` strictly inside.
 
@@ -160,7 +153,7 @@ def points_in_districts(
     ``ActionGeo_Long``; a point in two overlapping districts gives two rows and
     a point in none gives no row.
     """
-    hits = _edge_hits(points.select("ActionGeo_Lat", "ActionGeo_Long"), bounds, band_degrees, broadcast_limit, "inner")
+    hits = _edge_hits(points.select("ActionGeo_Lat", "ActionGeo_Long"), bounds, band_degrees, "inner")
     per_district = hits.groupBy("ActionGeo_Lat", "ActionGeo_Long", "e_pcode").agg(
         F.sum("crossing").alias("crossings"), F.max("on_edge").alias("touches")
     )
@@ -173,19 +166,18 @@ def point_lookup(
     point_counts: DataFrame,
     bounds: DataFrame,
     band_degrees: float = DEFAULT_BAND_DEGREES,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per distinct point: containing district codes (sorted), their number
     and the number of events at the point.
 
     ``point_counts`` has one row per point with an ``events`` column, as
     produced by a ``groupBy`` on the point.  Every point is kept (a left join
-    to the broadcast edges), and both aggregations group by the point plus
+    to the edges), and both aggregations group by the point plus
     further columns, so they reuse the point partitioning of ``point_counts``
     instead of shuffling again.
     """
     point = ["ActionGeo_Lat", "ActionGeo_Long", "events"]
-    hits = _edge_hits(point_counts.select(*point), bounds, band_degrees, broadcast_limit, "left")
+    hits = _edge_hits(point_counts.select(*point), bounds, band_degrees, "left")
     per_district = hits.groupBy(*point, "e_pcode").agg(
         F.sum("crossing").alias("crossings"), F.max("on_edge").alias("touches")
     )
@@ -207,16 +199,15 @@ def lookup_matches(lookup: DataFrame, bounds: DataFrame) -> DataFrame:
     pairs = lookup.where(F.col("districts") > 0).select(
         "ActionGeo_Lat", "ActionGeo_Long", F.explode("pcodes").alias("ADM2_PCODE")
     )
-    return pairs.join(F.broadcast(attrs) if attrs.count() <= BROADCAST_ROW_LIMIT else attrs, "ADM2_PCODE")
+    return pairs.join(attrs, "ADM2_PCODE")
 
 
-def attach_districts(events: DataFrame, matches: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_districts(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Left join of events to their districts on the exact point.
 
     Each event gets one row per containing district, or one row with null
     district columns.  The match table has one row per distinct point and
-    district, so it is broadcast when counted under the limit; otherwise the
-    join shuffles and adaptive execution splits a hot point's partition.
+    district; Spark broadcasts it if its size in bytes allows, and otherwise
+    shuffles, where adaptive execution splits a hot point's partition.
     """
-    m = _maybe_broadcast(matches, broadcast_limit)
-    return events.join(m, ["ActionGeo_Lat", "ActionGeo_Long"], "left")
+    return events.join(matches, ["ActionGeo_Lat", "ActionGeo_Long"], "left")

@@ -47,7 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
     that machine.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: getCheckpointDir() adds a folder of its own for every application.
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if sc.master.startswith("local"):
@@ -210,16 +211,28 @@ def enrich(clean: DataFrame) -> DataFrame:
     )
 
 
-_PIPELINES: dict[tuple[str, str], EventPipeline] = {}
+_PIPELINES: dict[tuple[str, str], tuple[str, EventPipeline]] = {}
+
+
+def source_state(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the files of the pipeline's source tables."""
+    found = []
+    for table in ("event_records", "event_updates", "district_bounds"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if store.exists(path):
+            found += [f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in store.listStatus(path)]
+    return "\n".join(sorted(found))
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> EventPipeline:
-    """The session's shared pipeline for a data folder, created on first use."""
+    """The session's shared pipeline for a data folder, made anew when the source tables have changed."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
-    pl = _PIPELINES.get(key)
-    if pl is None:
+    state = source_state(spark, data_dir)
+    known, pl = _PIPELINES.get(key, ("", None))
+    if pl is None or known != state:
         pl = EventPipeline(spark, data_dir)
-        _PIPELINES[key] = pl
+        _PIPELINES[key] = (state, pl)
     return pl
 
 

@@ -267,7 +267,7 @@ def dashboard_meta(
     """One-row header: totals, grand mean, week range, counts and window labels."""
     nat = national.agg(
         F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("totalEvents"),
-        F.coalesce(F.sum("intensity"), F.lit(0.0)).cast("long").alias("totalIntensity"),
+        _r2(F.coalesce(F.sum("intensity"), F.lit(0.0))).cast("long").alias("totalIntensity"),
         _r2(F.avg("intensity")).alias("grandMean"),
     )
     span = axis.agg(

@@ -126,7 +126,7 @@ def publish_dashboard(pl: EventPipeline) -> DataFrame:
         for df in shared:
             df.unpersist()
     text = pl.spark.read.text(folder)
-    return text.groupBy("document").agg(F.sum(F.length("value")).cast("long").alias("bytes"))
+    return text.groupBy("document").agg(F.sum(F.octet_length("value")).cast("long").alias("bytes"))
 
 
 def geojson_document(simplified: DataFrame) -> DataFrame:

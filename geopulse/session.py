@@ -14,9 +14,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    # MIN/MAX/COUNT answered from Parquet footers, e.g. the newest event date
-    # read before pruning the clean table to recent months.
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rewrite only the partitions a job produces (streaming maintenance).

@@ -46,10 +46,11 @@ def write_parquet(
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite a CSV table with a header row and nulls as empty fields.
 
-    ``single_file`` folds the output into one part file; use it only for
+    ``single_file`` moves the finished rows into one part file, so that the work
+    before it still runs in parallel, and drops their order; use it only for
     summaries whose size is bounded by weeks and districts, not by events.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 

@@ -22,7 +22,9 @@ folder.  Each micro-batch is handled in ``foreachBatch``:
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -35,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.functions import month_key
 from geopulse.operators import cleaning, merge, spatial
 from geopulse.plans import products
-from geopulse.plans.pipeline import EventPipeline, enrich, pipeline_for
+from geopulse.plans.pipeline import EventPipeline, enrich, pipeline_for, shared_folder
 from geopulse.schemas import (
     CLEAN_COLUMNS,
     EVENT_RECORD_COLUMNS,
@@ -279,7 +281,9 @@ class StreamState:
         log = self.deliveries()
         last = log.agg(F.max("batch_id")).first()[0]
         if last is None:
-            return
+            if self._compacted_version() is not None:
+                return
+            last = -1  # before the first batch: the snapshot only merges the copies in the source
         merged = current_events(self.base(), log)
         write_parquet(merged, f"{self.folder('base')}/version={last}")
 
@@ -375,7 +379,9 @@ class StreamState:
 
 # -- jobs of (spark, data_dir) ----------------------------------------------------------
 def _state(spark: SparkSession, data_dir: str, maintain_clean: bool) -> StreamState:
-    pl = pipeline_for(spark, data_dir)
+    # The folder depends on the data folder alone, so a new application resumes the stream.
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=f"{shared_folder(spark)}/geopulse/streams/{name}")
     state = StreamState(pl, name="stream_clean" if maintain_clean else "stream_ingest", maintain_clean=maintain_clean)
     state.run(f"{data_dir.rstrip('/')}/event_updates.parquet")
     return state

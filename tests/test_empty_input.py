@@ -45,3 +45,10 @@ def test_streaming_jobs_on_an_event_table_without_qualifying_rows(spark, small_d
     assert updates.stream_clean_events(spark, data).collect() == []
     assert updates.stream_weekly_province_index(spark, data).collect() == []
     assert updates.stream_map_comparison(spark, data).collect() == []
+
+
+def test_statistics_of_an_empty_table_have_a_row_per_measure(spark):
+    from geopulse.operators.profile import summary_statistics
+
+    rows = summary_statistics(spark.createDataFrame([], "a double, b long"), ["a", "b"]).collect()
+    assert {(r["measure"], r["count"], r["mean"], r["q50"]) for r in rows} == {("a", 0, None, None), ("b", 0, None, None)}

@@ -51,3 +51,24 @@ def test_ring_defects(spark):
     r = geometry.ring_defects(df).first()
     got = (r["parts"], r["rings"], r["holes"], r["vertices"], r["unclosed_rings"], r["repeated_vertices"], r["short_rings"])
     assert got == (2, 3, 1, 11, 1, 1, 1) and r["ADM1_EN"] == " p "
+
+
+def test_thin_rings_with_a_repeated_vertex_do_not_cross_themselves():
+    random = np.random.default_rng(4)
+    for _ in range(200):
+        x = np.arange(40) / 100
+        wave = np.cumsum(random.uniform(-0.01, 0.01, 40))
+        lower, upper = np.stack([x, wave], axis=1), np.stack([x, wave + 0.004], axis=1)
+        ring = np.concatenate([lower, lower[-1:], upper[::-1], lower[:1]])
+        out = [np.array(r) for r in geometry.simplify_geometry([[ring.tolist()]], 0.01)[0]]
+        assert not geometry._contacts(out)
+
+
+def test_contacts_of_a_large_ring_are_found_without_comparing_all_segments():
+    angle = np.linspace(0, 2 * np.pi, 50_001)
+    ring = np.stack([np.cos(angle), np.sin(angle)], axis=1)
+    ring[-1] = ring[0]
+    assert not geometry._contacts([ring])
+    ring[10_000] = [0, -2]  # a spike through the opposite side
+    assert (0, 0, True) in geometry._contacts([ring])
+    assert len(geometry.simplify_geometry([[ring[:9000].tolist()]], 0.01)[0][0]) < 100
