@@ -142,8 +142,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, vocabulary: int, end_id:
                 grammar.symbols[ends - 1] = end_id
                 known = rows.column("doc_id")
                 shard = Shard(known.fill_null(0).to_numpy(), known.is_valid().to_numpy(zero_copy_only=False), ends, totals, grammar)
-                name = f"{base}/tokens-{task.partitionId():05d}-{number:05d}.npz"
-                with store.open_output_stream(f"{name}.{task.taskAttemptId()}") as f:
+                name = f"{base}/tokens-{task.partitionId():05d}-{number:05d}.npz.zst"
+                with store.open_output_stream(f"{name}.{task.taskAttemptId()}", compression="zstd") as f:
                     f.write(shard.to_bytes())
                 store.move(f"{name}.{task.taskAttemptId()}", name)
                 yield pa.RecordBatch.from_pylist([{"path": name, "shard": (task.partitionId() << 32) + number, "ids": int(totals.sum())}])
@@ -162,7 +162,7 @@ def read_tokens(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, folder, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                with fs.FileSystem.from_uri(folder)[0].open_input_stream(path) as f:
+                with fs.FileSystem.from_uri(folder)[0].open_input_stream(path, compression="zstd") as f:
                     shard = Shard.from_bytes(f.read())
                 ids = expand(shard.grammar, shard.grammar.symbols).astype("<u4")
                 ends = np.cumsum(shard.totals)
