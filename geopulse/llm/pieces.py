@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,17 @@ SPACE = "▁"
 #: No piece holds a blank after another character, so a text falls into these units without loss.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
+#: Characters of new units that are indexed at once, which bounds the memory for their edges.
+LEARN_CHARS = 200_000
+#: Marks of positions: no encoding ends here, and a character without a piece, spelt in bytes, ends here.
+OPEN, BYTES = -2, -1
+NO_PIECE = -np.inf
+
 
 class PieceMatcher:
     """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation."""
 
-    def __init__(self, model: bytes, memo_units: int = 500_000):
+    def __init__(self, model: bytes, memo_units: int = 300_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
@@ -41,20 +48,22 @@ class PieceMatcher:
         self.letters = np.zeros((len(self.ids), self.lengths.max()), np.int64)
         for row, i in enumerate(self.ids):
             self.letters[row, : self.lengths[row]] = [ord(c) for c in self.names[i]]
-        self.fits = functools.lru_cache(1 << 20)(self._fits)
-        self.memo: dict[str, list[int]] = {}
+        self.fits = functools.lru_cache(1 << 18)(self._fits)
+        self.memo: dict[str, array] = {}
         self.memo_units = memo_units
 
     def _merge(self, text: str) -> list[str]:
         """Joins the neighbours with the best score, leftmost first, until no pair is a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > NO_PIECE:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NO_PIECE)
         return parts
 
     def _fits(self, left: int, right: int) -> bool:
@@ -103,37 +112,38 @@ class PieceMatcher:
         """Encodes new units: of the edges that end at a position, one continues the encoding before it."""
         joined = "\0".join(units) + "\0"
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
-        begins = np.cumsum([0, *(len(u) + 1 for u in units)])
+        begins = np.cumsum([0, *(len(u) + 1 for u in units)]).tolist()
         starts, ends, ids = (x.tolist() for x in self.edges(codes))
-        last: list[tuple[int, int] | None] = [None] * (len(codes) + 1)  # start and piece of the edge that ends here
-        first = np.zeros(len(codes) + 1, bool)
-        first[begins] = True
-        first = first.tolist()
-        at = 0
-        for end in range(1, len(codes) + 1):
-            while at < len(ends) and ends[at] == end:
-                start, piece = starts[at], ids[at]
-                before = last[start]
-                if last[end] is None and (first[start] or (before is not None and (before[1] < 0 or self.fits(before[1], piece)))):
-                    last[end] = (start, piece)
+        # Start and piece of the edge that ends at each position; BYTES fits every neighbour, as does the start of a unit.
+        last, piece_of = [0] * (len(codes) + 1), [OPEN] * (len(codes) + 1)
+        for begin in begins:
+            piece_of[begin] = BYTES
+        at, fits, size = 0, self.fits, len(ends)
+        for end, letter in enumerate(joined, 1):
+            while at < size and ends[at] == end:
+                if piece_of[end] == OPEN:
+                    before = piece_of[starts[at]]
+                    if before == BYTES or (before != OPEN and fits(before, ids[at])):
+                        last[end], piece_of[end] = starts[at], ids[at]
                 at += 1
-            if last[end] is None and (first[end - 1] or last[end - 1] is not None) and joined[end - 1] not in self.scores:
-                last[end] = (end - 1, -1)  # a character without a piece is spelt in bytes
-        for unit, begin in zip(units, begins.tolist(), strict=False):
+            if piece_of[end] == OPEN and piece_of[end - 1] != OPEN and letter not in self.scores:
+                last[end], piece_of[end] = end - 1, BYTES
+        for unit, begin in zip(units, begins, strict=False):
             out, end = [], begin + len(unit)
             while end > begin:
-                start, piece = last[end]
-                out += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(joined[start].encode())]
-                end = start
-            self.memo[unit] = out[::-1]
+                out += [piece_of[end]] if piece_of[end] != BYTES else [self.bytes[b] for b in reversed(joined[end - 1].encode())]
+                end = last[end]
+            self.memo[unit] = array("i", out[::-1])
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         if len(self.memo) > self.memo_units:
             self.memo = {}
         units = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = list({u for own in units for u in own if u not in self.memo})
-        if new:
-            self._learn(new)
+        ends = np.cumsum([len(u) + 1 for u in new])
+        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends // LEARN_CHARS)) + 1):
+            if len(part):
+                self._learn(new[part[0] : part[-1] + 1])
         return [[i for u in own for i in self.memo[u]] for own in units]
 
     def decode(self, ids: list[int]) -> str:
@@ -171,7 +181,8 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = piece_matcher(model)
         for batch in batches:
-            texts = [None if ids is None else matcher.decode(ids) for ids in batch.column("piece_ids").to_pylist()]
+            # One row's ids at a time: as Python numbers, those of a whole batch take too much memory.
+            texts = [matcher.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column("piece_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return map_batches(kept, run, StructType(list(kept.schema.fields)).add("text", StringType()))
