@@ -39,14 +39,14 @@ def lookup_document(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame
     return df.agg(F.to_json(F.map_from_entries(entries), _JSON_OPTS).alias("value"))
 
 
-def grouped_records_document(df: DataFrame, group: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """A JSON object from each ``group`` value to its ordered array of records."""
-    entry = F.struct(F.struct(*[F.col(o) for o in order]).alias("k"), _fields(fields).alias("v"))
-    per = df.groupBy(group).agg(
-        F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["v"]).alias("records")
-    )
-    entries = F.array_sort(F.collect_list(F.struct(F.col(group).alias("k"), F.col("records").alias("v"))))
-    return per.agg(F.to_json(F.map_from_entries(entries), _JSON_OPTS).alias("value"))
+def grouped_records_document(
+    df: DataFrame, group: str, groups: Sequence[str], order: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """A JSON object from each of ``groups`` to its ordered array of records, empty where it has none."""
+    entry = F.struct(F.col(group).alias("g"), F.struct(*[F.col(o) for o in order]).alias("k"), _fields(fields).alias("v"))
+    entries = df.agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    records = [F.expr(f"transform(filter(entries, x -> x.g = '{g}'), x -> x.v)").alias(g) for g in groups]
+    return entries.select(F.to_json(F.struct(*records), _JSON_OPTS).alias("value"))
 
 
 def row_document(df: DataFrame) -> DataFrame:

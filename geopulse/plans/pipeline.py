@@ -13,6 +13,7 @@ table, not from the source.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from geopulse.functions import event_family, event_intensity, month_key, week_start
 from geopulse.operators import cleaning, spatial
+from geopulse.plans import products
 from geopulse.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_EXTRACT_SCHEMA
 from geopulse.sources import (
     read_district_bounds,
@@ -63,18 +65,26 @@ def new_workspace(spark: SparkSession, name: str = "run") -> str:
     return f"{shared_folder(spark)}/geopulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """The folder that every run and session over ``data_dir`` uses for one kind of output."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/geopulse/{kind}/{name}"
+
+
 @dataclass
 class EventPipeline:
     """Stages of the event pipeline over one data folder.
 
     ``data_dir`` holds ``event_records``, ``event_updates`` and
     ``district_bounds`` as Parquet; ``workspace`` receives the materialised
-    stages and the published products.
+    stages and ``product_dir`` the published files.  By default the workspace
+    is new, and the product folder is the same in every run over ``data_dir``.
     """
 
     spark: SparkSession
     data_dir: str
     workspace: str = ""
+    product_dir: str = ""
     params: cleaning.ExtractParams = field(default_factory=cleaning.ExtractParams)
     lat_range: tuple[float, float] = cleaning.DEFAULT_LAT_RANGE
     lon_range: tuple[float, float] = cleaning.DEFAULT_LON_RANGE
@@ -84,6 +94,8 @@ class EventPipeline:
     _schemas: dict[str, T.StructType] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
+        if not self.product_dir:
+            self.product_dir = f"{self.workspace}/products" if self.workspace else lasting_folder(self.spark, "products", self.data_dir)
         if not self.workspace:
             self.workspace = new_workspace(self.spark)
 
@@ -196,6 +208,39 @@ class EventPipeline:
         start = newest - dt.timedelta(days=days)
         return enrich(table.where(F.col(MONTH_COLUMN) >= start.year * 100 + start.month).select(*CLEAN_COLUMNS))
 
+    def clean_rows(self, events: DataFrame) -> DataFrame:
+        """The clean-table rows of another slice of the event table, with their month.
+
+        Points already in the point lookup reuse its districts; only points never
+        seen before go through the spatial join.
+        """
+        raw = cleaning.extract_events(events, self.params)
+        located = cleaning.filter_bbox(cleaning.drop_null_coords(raw), self.lat_range, self.lon_range)
+        point = ["ActionGeo_Lat", "ActionGeo_Long"]
+        known, bounds = self.point_lookup(), self.district_bounds()
+        fresh = located.select(*point).distinct().join(known.select(*point), point, "left_anti")
+        names = bounds.select("ADM2_PCODE", "ADM2_EN", "ADM1_PCODE", "ADM1_EN")
+        new_matches = spatial.points_in_districts(fresh, bounds, self.band_degrees).join(names, "ADM2_PCODE")
+        matches = spatial.lookup_matches(known, bounds).unionByName(new_matches)
+        joined = spatial.attach_districts(cleaning.dedup_keep_best(located), matches)
+        return joined.select(*CLEAN_COLUMNS, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
+
+    # -- rollups that several products share, computed once ------------------
+    def weekly_province_index(self) -> DataFrame:
+        return self.materialize("weekly_province_index", lambda: products.weekly_province_index(self.enriched()))
+
+    def district_summary(self) -> DataFrame:
+        return self.materialize("district_summary", lambda: products.district_summary(self.enriched()))
+
+    def map_comparison(self) -> DataFrame:
+        return self.materialize("map_comparison", lambda: products.map_comparison(self.recent_enriched(60)))
+
+    def map_lookup_by_family(self) -> DataFrame:
+        return self.materialize("map_lookup_by_family", lambda: products.map_lookup_by_family(self.recent_enriched(60)))
+
+    def family_district_weekly(self) -> DataFrame:
+        return self.materialize("family_district_weekly", lambda: products.family_district_weekly(self.enriched()))
+
 
 def enrich(clean: DataFrame) -> DataFrame:
     """Adds week, intensity, fallback labels and event family to clean rows."""

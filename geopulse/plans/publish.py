@@ -1,144 +1,144 @@
 """Publishing jobs: summary CSVs, dashboard JSON documents and the boundary GeoJSON.
 
-Every product overwrites its earlier version under ``<workspace>/products``.
-Documents are assembled from aggregated frames (weeks, districts, families),
-never from raw events, so a single task writes each of them.
+Every product is one plain file of a fixed name in the pipeline's product folder,
+which is the same in every run over a data folder, and replaces its earlier version.
+Products hold aggregated rows (weeks, districts, families), never raw events, so a
+single task writes each of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.operators import geometry, rollups
 from geopulse.plans import documents, products
-from geopulse.plans.pipeline import EventPipeline, pipeline_for
-from geopulse.session import ship_package
+from geopulse.plans.pipeline import EventPipeline, new_workspace, pipeline_for
 from geopulse.schemas import DISTRICT_SUMMARY_SCHEMA, MAP_COMPARISON_SCHEMA, WEEKLY_PROVINCE_SCHEMA
-from geopulse.sources import read_csv, write_csv, write_json_document
+from geopulse.session import ship_package
+from geopulse.sources import read_csv, release_file, write_csv
 
 SERIES_FIELDS = ["label", "data"]
 LOOKUP_FIELDS = ["curr", "prev", "change", "currEv", "prevEv"]
+CSV_SCHEMAS = {
+    "weekly_province.csv": WEEKLY_PROVINCE_SCHEMA,
+    "district_summary.csv": DISTRICT_SUMMARY_SCHEMA,
+    "map_comparison.csv": MAP_COMPARISON_SCHEMA,
+}
+BOUNDARY_FILE = "indonesia_adm2.geojson"
+
+
+def publish_csv(pl: EventPipeline, df: DataFrame, name: str) -> DataFrame:
+    """Replaces a CSV product and returns its rows."""
+    staged = new_workspace(pl.spark, "staged")
+    write_csv(df, staged)
+    release_file(pl.spark, staged, f"{pl.product_dir}/{name}")
+    return df
+
+
+def publish_documents(pl: EventPipeline, docs: dict[str, DataFrame]) -> None:
+    """Replaces JSON products, given as one-row frames by file name; one job writes them all."""
+    staged = new_workspace(pl.spark, "staged")
+    rows = [doc.select(F.lit(name).alias("document"), "value") for name, doc in docs.items()]
+    stacked = reduce(DataFrame.unionByName, rows)
+    stacked.repartition("document").write.partitionBy("document").text(staged)
+    for name in docs:
+        release_file(pl.spark, f"{staged}/document={name}", f"{pl.product_dir}/{name}")
 
 
 def publish_summary_csvs(pl: EventPipeline) -> dict[str, DataFrame]:
     """Writes the three summary CSVs and reads them back with declared schemas."""
-    e = pl.enriched()
-    tables = {
-        "weekly_province": (products.weekly_province_index(e), WEEKLY_PROVINCE_SCHEMA),
-        "district_summary": (products.district_summary(e), DISTRICT_SUMMARY_SCHEMA),
-        "map_comparison": (products.map_comparison(pl.recent_enriched(60)), MAP_COMPARISON_SCHEMA),
-    }
-    out = {}
-    for name, (df, schema) in tables.items():
-        path = pl.path(f"products/{name}.csv")
-        write_csv(df, path)
-        out[name] = read_csv(pl.spark, path, schema)
-    return out
+    publish_csv(pl, pl.weekly_province_index(), "weekly_province.csv")
+    publish_csv(pl, pl.district_summary(), "district_summary.csv")
+    publish_csv(pl, pl.map_comparison(), "map_comparison.csv")
+    return {name: read_csv(pl.spark, f"{pl.product_dir}/{name}", schema) for name, schema in CSV_SCHEMAS.items()}
 
 
-def dashboard_documents(pl: EventPipeline, shared: list[DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Every dashboard document as a one-row, one-column JSON frame, by file name.
+def trend_document(trend: DataFrame) -> DataFrame:
+    return documents.records_document(trend, ["position"], ["week", "intensity", "rolling4"])
 
-    The rollups several documents share are cached; they hold one row per
-    week, district or family, not per event.  Cached frames are appended to
-    ``shared`` so the caller can release them.
-    """
-    held = shared if shared is not None else []
-
-    def keep(df: DataFrame) -> DataFrame:
-        held.append(df.cache())
-        return df
-
-    e = pl.enriched()
-    recent = pl.recent_enriched(60)
-    weekly = keep(products.weekly_province_index(e))
-    axis = keep(products.week_axis(weekly))
-    national = keep(products.national_weekly(weekly))
-    summary = keep(products.district_summary(e))
-    comparison = keep(products.map_comparison(recent))
-    dw = keep(products.district_weekly(e))
-    fdw = keep(products.family_district_weekly(e))
-    docs: dict[str, DataFrame] = {}
-
-    labels = products.week_axis_labels(axis)
-    docs["weeks.json"] = documents.values_document(labels, "position", "week")
-    trend = products.national_trend(national)
-    docs["national.json"] = documents.records_document(trend, ["position"], ["week", "intensity", "rolling4"])
-    fam = products.national_by_family(e, axis, pl.params.families)
-    docs["national_by_code.json"] = documents.grouped_records_document(
-        fam, "event_family", ["week"], ["week", "events", "intensity", "rolling4_count", "rolling4_intens"]
-    )
-    docs["province_datasets.json"] = documents.records_document(
-        products.province_series(weekly, axis), ["rank"], SERIES_FIELDS
-    )
-    docs["district_trend_count.json"] = documents.records_document(
-        products.district_series(dw, axis, "count"), ["rank"], SERIES_FIELDS
-    )
-    docs["district_trend_intens.json"] = documents.records_document(
-        products.district_series(dw, axis, "intensity"), ["rank"], SERIES_FIELDS
-    )
-    docs["dist_trend_count_by_code.json"] = documents.grouped_records_document(
-        products.family_district_series(fdw, axis, "count"), "event_family", ["rank"], SERIES_FIELDS
-    )
-    docs["dist_trend_intens_by_code.json"] = documents.grouped_records_document(
-        products.family_district_series(fdw, axis, "intensity"), "event_family", ["rank"], SERIES_FIELDS
-    )
-    docs["top25_count.json"] = documents.records_document(
-        products.top_districts(summary, "event_count"), ["rank"], ["district_name", "province_name", "event_count"]
-    )
-    docs["top25_intensity.json"] = documents.records_document(
-        products.top_districts(summary, "total_intensity"),
-        ["rank"],
-        ["district_name", "province_name", "total_intensity"],
-    )
-    docs["map_lookup.json"] = documents.lookup_document(products.map_lookup(comparison), "pcode", LOOKUP_FIELDS)
-    by_family = products.map_lookup_by_family(recent)
-    for f in pl.params.families:
-        docs[f"map_lookup_{f}.json"] = documents.lookup_document(
-            by_family.where(F.col("event_family") == f), "pcode", LOOKUP_FIELDS
-        )
-    table = products.district_table(summary, comparison, rollups.trailing_totals(recent, ["pcode"], 7))
-    docs["district_table.json"] = documents.records_document(
-        table, ["position"], [c for c in table.columns if c != "position"]
-    )
-    meta = products.dashboard_meta(national, axis, weekly, summary, e)
-    docs["meta.json"] = documents.row_document(meta)
-    return docs
+
+def family_trend_document(by_family: DataFrame, families: Sequence[str]) -> DataFrame:
+    fields = ["week", "events", "intensity", "rolling4_count", "rolling4_intens"]
+    return documents.grouped_records_document(by_family, "event_family", families, ["week"], fields)
+
+
+def map_document(lookup: DataFrame) -> DataFrame:
+    return documents.lookup_document(lookup, "pcode", LOOKUP_FIELDS)
+
+
+def family_map_documents(pl: EventPipeline) -> dict[str, DataFrame]:
+    lookup = pl.map_lookup_by_family()
+    return {f"map_lookup_{f}.json": map_document(lookup.where(F.col("event_family") == f)) for f in pl.params.families}
+
+
+def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
+    """Every dashboard document as a one-row, one-column JSON frame, by file name."""
+    e, families = pl.enriched(), pl.params.families
+    weekly, summary, comparison, fdw = pl.weekly_province_index(), pl.district_summary(), pl.map_comparison(), pl.family_district_weekly()
+    dw = pl.materialize("district_weekly", lambda: products.district_weekly(e))
+    axis = pl.materialize("week_axis", lambda: products.week_axis(weekly))
+    national = products.national_weekly(weekly)
+    table = products.district_table(summary, comparison, rollups.trailing_totals(pl.recent_enriched(60), ["pcode"], 7))
+
+    def series(df: DataFrame) -> DataFrame:
+        return documents.records_document(df, ["rank"], SERIES_FIELDS)
+
+    def family_series(measure: str) -> DataFrame:
+        ranked = products.family_district_series(fdw, axis, measure)
+        return documents.grouped_records_document(ranked, "event_family", families, ["rank"], SERIES_FIELDS)
+
+    def top(measure: str) -> DataFrame:
+        names = ["district_name", "province_name", measure]
+        return documents.records_document(products.top_districts(summary, measure), ["rank"], names)
+
+    return {
+        "weeks.json": documents.values_document(products.week_axis_labels(axis), "position", "week"),
+        "national.json": trend_document(products.national_trend(national)),
+        "national_by_code.json": family_trend_document(products.national_by_family(e, axis, families), families),
+        "province_datasets.json": series(products.province_series(weekly, axis)),
+        "district_trend_count.json": series(products.district_series(dw, axis, "count")),
+        "district_trend_intens.json": series(products.district_series(dw, axis, "intensity")),
+        "dist_trend_count_by_code.json": family_series("count"),
+        "dist_trend_intens_by_code.json": family_series("intensity"),
+        "top25_count.json": top("event_count"),
+        "top25_intensity.json": top("total_intensity"),
+        "map_lookup.json": map_document(products.map_lookup(comparison)),
+        **family_map_documents(pl),
+        "district_table.json": documents.records_document(table, ["position"], [c for c in table.columns if c != "position"]),
+        "meta.json": documents.row_document(products.dashboard_meta(national, axis, weekly, summary, e)),
+    }
+
+
+def published_text(pl: EventPipeline, pattern: str) -> DataFrame:
+    """Name and whole text of the published files whose names match a pattern."""
+    text = pl.spark.read.option("pathGlobFilter", pattern).text(pl.product_dir, wholetext=True)
+    return text.select(F.col("_metadata.file_name").alias("file"), "value")
 
 
 def publish_dashboard(pl: EventPipeline) -> DataFrame:
-    """Writes every dashboard document in one job; returns ``document, bytes`` per file.
+    """Writes every dashboard document; returns ``document, bytes`` per file."""
+    publish_documents(pl, dashboard_documents(pl))
+    return published_text(pl, "*.json").select(F.col("file").alias("document"), F.octet_length("value").cast("long").alias("bytes"))
 
-    The documents are stacked into one frame and written partitioned by
-    document name, so ``<workspace>/products/dashboard/document=<name>``
-    holds one JSON text file per document.
-    """
-    shared: list[DataFrame] = []
-    folder = pl.path("products/dashboard")
-    try:
-        docs = [doc.select(F.lit(name).alias("document"), "value") for name, doc in dashboard_documents(pl, shared).items()]
-        stacked = docs[0]
-        for d in docs[1:]:
-            stacked = stacked.unionByName(d)
-        stacked.repartition("document").write.mode("overwrite").partitionBy("document").text(folder)
-    finally:
-        for df in shared:
-            df.unpersist()
-    text = pl.spark.read.text(folder)
-    return text.groupBy("document").agg(F.sum(F.octet_length("value")).cast("long").alias("bytes"))
-
-
-def geojson_document(simplified: DataFrame) -> DataFrame:
-    """One GeoJSON FeatureCollection of districts with pcode, district and province."""
+
+def geojson_lines(simplified: DataFrame) -> DataFrame:
+    """The lines of a GeoJSON FeatureCollection of districts, one feature to a line, with their order."""
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.struct("pcode", "district", "province").alias("properties"),
         F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"),
     )
-    entries = F.array_sort(F.collect_list(F.struct(F.col("pcode").alias("k"), feature.alias("v"))))
-    fc = F.struct(F.lit("FeatureCollection").alias("type"), F.transform(entries, lambda x: x["v"]).alias("features"))
-    return simplified.agg(F.to_json(fc).alias("value"))
+    place = F.row_number().over(Window.orderBy("pcode"))  # one row per district
+    features = simplified.select(place.alias("line"), F.to_json(feature).alias("value"))
+    features = features.select("line", F.concat(F.when(F.col("line") > 1, ",").otherwise(""), "value").alias("value"))
+    frame = simplified.sparkSession.createDataFrame(
+        [(0, '{"type":"FeatureCollection","features":['), (2**31 - 1, "]}")], "line int, value string"
+    )
+    return frame.unionByName(features)
 
 
 def publish_boundaries(pl: EventPipeline, tolerance: float = geometry.DEFAULT_TOLERANCE) -> DataFrame:
@@ -147,14 +147,32 @@ def publish_boundaries(pl: EventPipeline, tolerance: float = geometry.DEFAULT_TO
     simplified = pl.materialize(
         "boundaries_simplified", lambda: geometry.simplify_boundaries(pl.district_bounds(), tolerance)
     )
-    write_json_document(geojson_document(simplified), pl.path("products/districts.geojson"))
+    staged = new_workspace(pl.spark, "staged")
+    geojson_lines(simplified).repartition(1).sortWithinPartitions("line").select("value").write.text(staged)
+    release_file(pl.spark, staged, f"{pl.product_dir}/{BOUNDARY_FILE}")
     return simplified
 
 
+def released_files(pl: EventPipeline) -> DataFrame:
+    """Every published file with its number of entries, as a reader finds them.
+
+    Entries are the data rows of a CSV, the features of a GeoJSON, and otherwise the
+    elements or keys at the top of the document.
+    """
+    text = published_text(pl, "*json")
+    top = F.when(F.col("file").endswith(".geojson"), F.get_json_object("value", "$.features")).otherwise(F.col("value"))
+    entries = F.coalesce(F.json_array_length(top), F.size(F.json_object_keys(top)))
+    out = text.select("file", entries.cast("long").alias("entries"))
+    for name, schema in CSV_SCHEMAS.items():
+        rows = read_csv(pl.spark, f"{pl.product_dir}/{name}", schema)
+        out = out.unionByName(rows.agg(F.lit(name).alias("file"), F.count(F.lit(1)).alias("entries")))
+    return out
+
+
 # -- jobs of (spark, data_dir) --------------------------------------------------------
 def publish_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three summary CSVs; returns the district summary as read back."""
-    return publish_summary_csvs(pipeline_for(spark, data_dir))["district_summary"]
+    return publish_summary_csvs(pipeline_for(spark, data_dir))["district_summary.csv"]
 
 
 def publish_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +183,15 @@ def boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_boundaries(pipeline_for(spark, data_dir))
 
 
+def release_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces every file that the dashboard loads and lists the files with their entries."""
+    pl = pipeline_for(spark, data_dir)
+    publish_summary_csvs(pl)
+    publish_dashboard(pl)
+    publish_boundaries(pl)
+    return released_files(pl)
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs every stage in order in a fresh workspace, overwriting every product.
 
@@ -178,12 +205,12 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
         ("district_point_lookup", pl.point_lookup()),
         ("clean", pl.clean()),
     ]
-    stages += [(f"{name}.csv", df) for name, df in publish_summary_csvs(pl).items()]
+    stages += [(name, df) for name, df in publish_summary_csvs(pl).items()]
     docs = publish_dashboard(pl)
     bounds = publish_boundaries(pl)
     counts = [df.agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("rows")) for name, df in stages]
     counts.append(docs.agg(F.lit("dashboard_documents").alias("product"), F.count(F.lit(1)).alias("rows")))
-    counts.append(bounds.agg(F.lit("districts.geojson").alias("product"), F.count(F.lit(1)).alias("rows")))
+    counts.append(bounds.agg(F.lit(BOUNDARY_FILE).alias("product"), F.count(F.lit(1)).alias("rows")))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

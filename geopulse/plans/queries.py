@@ -4,19 +4,22 @@
 ``district_bounds`` Parquet tables.  Jobs in one session share a pipeline per
 folder, so the extract, the spatial join and the clean table are written once
 and every rollup reads the written clean table.  Jobs that publish a product
-(CSV, JSON) write it into the pipeline's workspace as well as returning it.
+(CSV, JSON) write it into the pipeline's product folder as well as returning it.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.operators import cleaning, geometry, merge, profile, rollups
-from geopulse.plans import documents, products
+from geopulse.plans import products, publish
 from geopulse.plans.pipeline import EventPipeline, pipeline_for
 from geopulse.schemas import RAW_COLUMNS, SOURCE_COLUMNS
-from geopulse.sources import write_csv, write_json_document
+
+LOG = logging.getLogger(__name__)
 
 
 def _pl(spark: SparkSession, data_dir: str) -> EventPipeline:
@@ -97,6 +100,9 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- clean and geocode ---------------------------------------------------------------
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written clean table; the rows left after each cleaning stage go to the log."""
+    for row in cleaning_funnel(spark, data_dir).orderBy("stage_order").collect():
+        LOG.info("clean_events: %d rows after %s", row["rows"], row["stage"])
     return _pl(spark, data_dir).clean()
 
 
@@ -150,24 +156,19 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pl(spark, data_dir).enriched()
 
 
-def _publish_csv(pl: EventPipeline, df: DataFrame, name: str) -> DataFrame:
-    write_csv(df, pl.path(f"products/{name}.csv"))
-    return df
-
-
 def weekly_province_index(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    return _publish_csv(pl, products.weekly_province_index(pl.enriched()), "weekly_province")
+    return publish.publish_csv(pl, pl.weekly_province_index(), "weekly_province.csv")
 
 
 def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    return _publish_csv(pl, products.district_summary(pl.enriched()), "district_summary")
+    return publish.publish_csv(pl, pl.district_summary(), "district_summary.csv")
 
 
 def map_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    return _publish_csv(pl, products.map_comparison(pl.recent_enriched(60)), "map_comparison")
+    return publish.publish_csv(pl, pl.map_comparison(), "map_comparison.csv")
 
 
 def weekly_district_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def family_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_district_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.family_district_weekly(_pl(spark, data_dir).enriched())
+    return _pl(spark, data_dir).family_district_weekly()
 
 
 def weekly_province_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +205,7 @@ def district_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- national series and dashboard ---------------------------------------------------
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.weekly_province_index(_pl(spark, data_dir).enriched())
+    return _pl(spark, data_dir).weekly_province_index()
 
 
 def _axis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,20 +225,17 @@ def national_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    pl = _pl(spark, data_dir)
     trend = products.national_trend(_national(spark, data_dir))
-    doc = documents.records_document(trend, ["position"], ["week", "intensity", "rolling4"])
-    write_json_document(doc, pl.path("products/national.json"))
+    publish.publish_documents(_pl(spark, data_dir), {"national.json": publish.trend_document(trend)})
     return trend
 
 
 def national_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    fam = products.national_by_family(pl.enriched(), _axis(spark, data_dir), pl.params.families)
-    doc = documents.grouped_records_document(
-        fam, "event_family", ["week"], ["week", "events", "intensity", "rolling4_count", "rolling4_intens"]
+    fam = pl.materialize(
+        "national_by_family", lambda: products.national_by_family(pl.enriched(), _axis(spark, data_dir), pl.params.families)
     )
-    write_json_document(doc, pl.path("products/national_by_code.json"))
+    publish.publish_documents(pl, {"national_by_code.json": publish.family_trend_document(fam, pl.params.families)})
     return fam
 
 
@@ -285,17 +283,17 @@ def district_series_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_district_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    fdw = products.family_district_weekly(_pl(spark, data_dir).enriched())
+    fdw = _pl(spark, data_dir).family_district_weekly()
     return products.family_district_series(fdw, _axis(spark, data_dir), "count")
 
 
 def family_district_series_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    fdw = products.family_district_weekly(_pl(spark, data_dir).enriched())
+    fdw = _pl(spark, data_dir).family_district_weekly()
     return products.family_district_series(fdw, _axis(spark, data_dir), "intensity")
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.district_summary(_pl(spark, data_dir).enriched())
+    return _pl(spark, data_dir).district_summary()
 
 
 def top25_districts_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,34 +306,28 @@ def top25_districts_by_intensity(spark: SparkSession, data_dir: str) -> DataFram
 
 def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    recent = pl.recent_enriched(60)
-    last7 = rollups.trailing_totals(recent, ["pcode"], 7)
-    return products.district_table(products.district_summary(pl.enriched()), products.map_comparison(recent), last7)
+    last7 = rollups.trailing_totals(pl.recent_enriched(60), ["pcode"], 7)
+    return products.district_table(pl.district_summary(), pl.map_comparison(), last7)
 
 
 def map_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    lookup = products.map_lookup(products.map_comparison(pl.recent_enriched(60)))
-    doc = documents.lookup_document(lookup, "pcode", ["curr", "prev", "change", "currEv", "prevEv"])
-    write_json_document(doc, pl.path("products/map_lookup.json"))
+    lookup = products.map_lookup(pl.map_comparison())
+    publish.publish_documents(pl, {"map_lookup.json": publish.map_document(lookup)})
     return lookup
 
 
 def map_lookup_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
-    lookup = products.map_lookup_by_family(pl.recent_enriched(60))
-    for fam in pl.params.families:
-        part = lookup.where(F.col("event_family") == fam)
-        doc = documents.lookup_document(part, "pcode", ["curr", "prev", "change", "currEv", "prevEv"])
-        write_json_document(doc, pl.path(f"products/map_lookup_{fam}.json"))
-    return lookup
+    publish.publish_documents(pl, publish.family_map_documents(pl))
+    return pl.map_lookup_by_family()
 
 
 def dashboard_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _pl(spark, data_dir).enriched()
-    weekly = products.weekly_province_index(e)
+    pl = _pl(spark, data_dir)
+    weekly = pl.weekly_province_index()
     return products.dashboard_meta(
-        products.national_weekly(weekly), products.week_axis(weekly), weekly, products.district_summary(e), e
+        products.national_weekly(weekly), products.week_axis(weekly), weekly, pl.district_summary(), pl.enriched()
     )
 
 

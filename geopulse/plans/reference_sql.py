@@ -460,6 +460,30 @@ STREAM_CLEAN_EVENTS_SQL = _MERGED_BASE + "\nSELECT * FROM clean"
 STREAM_WEEKLY_PROVINCE_INDEX_SQL = _MERGED_BASE + f",\n{_WEEKLY}\nSELECT * FROM weekly"
 STREAM_MAP_COMPARISON_SQL = _MERGED_BASE + f",\n{_ANCHOR}\n" + _comparison("pcode")
 
+# Weeks with their first publication, late events, and national totals then and now.
+_NATIONAL_OF = "(WITH {ctes},\n" + f"{_WEEKLY},\n{_NATIONAL}" + "\nSELECT * FROM national)"
+LATE_ARRIVAL_WEEKLY_SQL = "WITH " + MERGED_EVENTS_CTE + f""",
+published AS (SELECT week, min(published_at) AS first_published FROM index_runs WHERE published_at IS NOT NULL GROUP BY week),
+every_row AS (SELECT *, 0 AS src FROM event_records UNION ALL SELECT *, 1 AS src FROM event_updates),
+known AS (
+  SELECT * EXCLUDE (src, rn, week) FROM (
+    SELECT r.*, p.week, row_number() OVER (PARTITION BY p.week, GLOBALEVENTID ORDER BY DATEADDED DESC, src DESC) AS rn
+    FROM published p JOIN every_row r ON r.DATEADDED <= p.first_published)
+  WHERE rn = 1 AND CAST(date_trunc('week', {_DATE_OF_KEY}) AS DATE) = week),
+before AS {_NATIONAL_OF.replace("{ctes}", _clean_ctes("known"))},
+after AS {_NATIONAL_OF.replace("{ctes}", _clean_ctes("merged"))},
+seen AS (SELECT GLOBALEVENTID, min(DATEADDED) AS first_added FROM every_row GROUP BY GLOBALEVENTID),
+late AS (
+  SELECT p.week, count(*) AS n
+  FROM (SELECT *, CAST(date_trunc('week', {_DATE_OF_KEY}) AS DATE) AS week FROM merged WHERE {_QUALIFIES}) m
+  JOIN published p ON p.week = m.week JOIN seen s ON s.GLOBALEVENTID = m.GLOBALEVENTID
+  WHERE s.first_added > p.first_published GROUP BY p.week)
+SELECT p.week, p.first_published, coalesce(l.n, 0) AS late_events,
+       coalesce(b.events, 0) AS published_events, coalesce(b.intensity, 0.0) AS published_intensity,
+       coalesce(a.events, 0) AS current_events, coalesce(a.intensity, 0.0) AS current_intensity
+FROM published p LEFT JOIN before b ON b.week = p.week LEFT JOIN after a ON a.week = p.week LEFT JOIN late l ON l.week = p.week
+WHERE b.week IS NOT NULL OR a.week IS NOT NULL"""
+
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
 SQL_BY_JOB = {
     "extract_events": EXTRACT_EVENTS_SQL,
@@ -514,6 +538,7 @@ SQL_BY_JOB = {
     "summary_statistics": SUMMARY_STATISTICS_SQL,
     "validate_boundaries": VALIDATE_BOUNDARIES_SQL,
     "merge_event_updates": MERGE_EVENT_UPDATES_SQL,
+    "late_arrival_weekly": LATE_ARRIVAL_WEEKLY_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
     "stream_ingest_updates": STREAM_INGEST_UPDATES_SQL,
     "stream_clean_events": STREAM_CLEAN_EVENTS_SQL,

@@ -60,6 +60,15 @@ DISTRICT_BOUNDS_SCHEMA = T.StructType(
     ]
 )
 
+# The log of index publications: one row per publishing run and week.
+INDEX_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("week", T.DateType()),
+        T.StructField("published_at", T.LongType()),
+    ]
+)
+
 DISTRICT_COLUMNS = ["ADM2_EN", "ADM2_PCODE", "ADM1_EN", "ADM1_PCODE"]
 CLEAN_COLUMNS = RAW_COLUMNS + DISTRICT_COLUMNS
 

@@ -2,6 +2,7 @@
 
 from geopulse.sources.sinks import (
     read_csv,
+    release_file,
     write_csv,
     write_json_document,
     write_parquet,
@@ -21,6 +22,7 @@ __all__ = [
     "read_event_records",
     "read_event_updates",
     "table_path",
+    "release_file",
     "write_csv",
     "write_json_document",
     "write_parquet",

@@ -66,6 +66,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
+def release_file(spark: SparkSession, written: str, target: str) -> None:
+    """Moves the one part file of a written folder to ``target``, replacing the file there in one step."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, goal = hadoop.Path(written), hadoop.Path(target)
+    store = source.getFileSystem(conf)
+    parts = [f.getPath() for f in store.listStatus(source) if f.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise ValueError(f"{written} holds {len(parts)} part files instead of one")
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark._sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    store.mkdirs(goal.getParent())
+    hadoop.FileContext.getFileContext(store.getUri(), conf).rename(parts[0], goal, options)
+
+
 def write_json_document(doc: DataFrame, path: str) -> None:
     """Write a one-row, one-string-column frame as a single JSON text file.
 

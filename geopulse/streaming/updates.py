@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -35,9 +34,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.functions import month_key
-from geopulse.operators import cleaning, merge, spatial
+from geopulse.operators import merge
 from geopulse.plans import products
-from geopulse.plans.pipeline import EventPipeline, enrich, pipeline_for, shared_folder
+from geopulse.plans.pipeline import EventPipeline, enrich, lasting_folder, pipeline_for
 from geopulse.schemas import (
     CLEAN_COLUMNS,
     EVENT_RECORD_COLUMNS,
@@ -171,27 +170,6 @@ def months_with_next(week_months: DataFrame) -> DataFrame:
     return both.select(F.date_format("d", "yyyyMM").cast("long").alias(MONTH)).distinct()
 
 
-def clean_rows(events: DataFrame, pl: EventPipeline) -> DataFrame:
-    """The clean-table rows of an event-table slice, with their month.
-
-    Points already in the pipeline's point lookup reuse its districts; only
-    points never seen before go through the spatial join.
-    """
-    raw = cleaning.extract_events(events, pl.params)
-    located = cleaning.filter_bbox(cleaning.drop_null_coords(raw), pl.lat_range, pl.lon_range)
-    deduped = cleaning.dedup_keep_best(located)
-    point = ["ActionGeo_Lat", "ActionGeo_Long"]
-    known = pl.point_lookup()
-    fresh = located.select(*point).distinct().join(known.select(*point), point, "left_anti")
-    attrs = pl.district_bounds().select("ADM2_PCODE", "ADM2_EN", "ADM1_PCODE", "ADM1_EN")
-    new_matches = spatial.points_in_districts(fresh, pl.district_bounds(), pl.band_degrees).join(
-        F.broadcast(attrs), "ADM2_PCODE"
-    )
-    matches = spatial.lookup_matches(known, pl.district_bounds()).unionByName(new_matches)
-    joined = spatial.attach_districts(deduped, matches)
-    return joined.select(*CLEAN_COLUMNS, event_month(F.col("SQLDATE")).alias(MONTH))
-
-
 @dataclass
 class StreamState:
     """Folders of one streaming maintenance run, under the pipeline workspace.
@@ -334,7 +312,7 @@ class StreamState:
         current = self.pl.materialize(
             f"{self.name}/current/batch_id={batch_id}", lambda: current_in_months(base, log, months)
         )
-        fresh = clean_rows(current, self.pl)
+        fresh = self.pl.clean_rows(current)
         self._overwrite_partitions(fresh, self.clean_path, MONTH, months)
         return months
 
@@ -380,8 +358,7 @@ class StreamState:
 # -- jobs of (spark, data_dir) ----------------------------------------------------------
 def _state(spark: SparkSession, data_dir: str, maintain_clean: bool) -> StreamState:
     # The folder depends on the data folder alone, so a new application resumes the stream.
-    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=f"{shared_folder(spark)}/geopulse/streams/{name}")
+    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=lasting_folder(spark, "streams", data_dir))
     state = StreamState(pl, name="stream_clean" if maintain_clean else "stream_ingest", maintain_clean=maintain_clean)
     state.run(f"{data_dir.rstrip('/')}/event_updates.parquet")
     return state

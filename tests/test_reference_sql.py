@@ -10,10 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from geopulse.plans import publish, queries, reference_sql
+from geopulse.plans import publish, queries, reference_sql, restatements
 from geopulse.streaming import updates
 
-JOBS = {**{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
+JOBS = {"late_arrival_weekly": restatements.late_arrival_weekly,
+        **{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
         **{n: getattr(publish, n) for n in ("publish_summary_csv",)},
         **{n: getattr(updates, n) for n in dir(updates) if n.startswith("stream_")}}
 
@@ -42,7 +43,7 @@ def _rows(pdf, cols):
 def duck(data_root):
     def connect(folder):
         con = duckdb.connect()
-        for t in ("event_records", "event_updates", "district_bounds"):
+        for t in ("event_records", "event_updates", "district_bounds", "index_runs"):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
         return con
 
@@ -52,8 +53,6 @@ def duck(data_root):
 @pytest.mark.parametrize("name", sorted(reference_sql.SQL_BY_JOB))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, duck, data_root, name, folder):
-    if folder == "odd" and name.startswith("stream_"):
-        pytest.skip("streaming jobs are checked on the smallest tables")
     path = os.path.join(data_root, folder)
     got = JOBS[name](spark, path)
     want = duck(path).execute(reference_sql.SQL_BY_JOB[name]).df()

@@ -60,12 +60,12 @@ def test_geojson_boundaries_read_polygons_and_multipolygons(spark, scratch):
 
 def test_published_geojson_reads_back(spark, small_dir, scratch):
     from geopulse.plans.pipeline import EventPipeline
-    from geopulse.plans.publish import publish_boundaries
+    from geopulse.plans.publish import BOUNDARY_FILE, publish_boundaries
     from geopulse.sources import read_boundaries_geojson
 
     pl = EventPipeline(spark, small_dir, workspace=scratch)
     simplified = publish_boundaries(pl)
-    back = read_boundaries_geojson(spark, pl.path("products/districts.geojson"), code="pcode", name="district",
+    back = read_boundaries_geojson(spark, f"{pl.product_dir}/{BOUNDARY_FILE}", code="pcode", name="district",
                                    parent_name="province")
     got = {r["ADM2_PCODE"]: (r["ADM2_EN"], r["ADM1_EN"], r["geometry"]) for r in back.collect()}
     want = {r["pcode"]: (r["district"], r["province"], r["geometry"]) for r in simplified.collect()}
