@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from geopulse.llm.storage import map_batches, row_groups, spans_of
+from geopulse.llm.token_ids import Codes
 
 SPACE = "▁"
 #: No piece holds a blank after another character, so a text falls into these units without loss.
@@ -22,6 +22,11 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 #: Characters of new units that are indexed at once, which bounds the memory for their edges.
 LEARN_CHARS = 200_000
+#: Units up to this length are encoded side by side, longer ones one position after the other.
+SHORT = 64
+#: Places for remembered pairs of pieces, as a power of two.
+PAIR_BITS = 20
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Marks of positions: no encoding ends here, and a character without a piece, spelt in bytes, ends here.
 OPEN, BYTES = -2, -1
 NO_PIECE = -np.inf
@@ -30,7 +35,7 @@ NO_PIECE = -np.inf
 class PieceMatcher:
     """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation."""
 
-    def __init__(self, model: bytes, memo_units: int = 300_000):
+    def __init__(self, model: bytes, memo_units: int = 1_000_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
@@ -49,8 +54,13 @@ class PieceMatcher:
         for row, i in enumerate(self.ids):
             self.letters[row, : self.lengths[row]] = [ord(c) for c in self.names[i]]
         self.fits = functools.lru_cache(1 << 18)(self._fits)
-        self.memo: dict[str, array] = {}
+        self.pairs, self.pair_fits = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, bool)
         self.memo_units = memo_units
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes = Codes()
+        self.ids_of, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _merge(self, text: str) -> list[str]:
         """Joins the neighbours with the best score, leftmost first, until no pair is a piece."""
@@ -70,6 +80,20 @@ class PieceMatcher:
         """Whether merging leaves these two pieces side by side."""
         return self._merge(self.names[left] + self.names[right]) == [self.names[left], self.names[right]]
 
+    def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """fits for many pairs; most are found in a table in which a new pair takes the place of an older one."""
+        keys = left * len(self.texts) + right
+        place = (keys.astype(np.uint64) * SPREAD >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        out, missing = self.pair_fits[place], self.pairs[place] != keys
+        if missing.any():
+            new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
+            found = np.array([self.fits(*divmod(k, len(self.texts))) for k in new.tolist()])
+            out[missing] = found[back]
+            # Of two new pairs with one place, the same one must win in both tables.
+            at, winner = np.unique(place[missing][first], return_index=True)
+            self.pairs[at], self.pair_fits[at] = new[winner], found[winner]
+        return out
+
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece of every occurrence in the text, sorted by end.
 
@@ -83,11 +107,11 @@ class PieceMatcher:
             after = np.zeros(size, np.int64)
             after[:-width] = rank[width:]
             keys = rank * (size + 2) + after
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             rank = np.empty(size, np.int64)
             rank[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
             width *= 2
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         padded = np.concatenate([codes, np.zeros(reach, codes.dtype)])
         low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), size)
         for depth in range(reach):
@@ -105,46 +129,98 @@ class PieceMatcher:
         counts = high - low
         starts = order[spans_of(low, counts)]
         ends = starts + np.repeat(self.lengths, counts)
-        by_end = np.argsort(ends, kind="stable")
+        by_end = np.argsort(ends)
         return starts[by_end], ends[by_end], np.repeat(self.ids, counts)[by_end]
 
-    def _learn(self, units: list[str]) -> None:
-        """Encodes new units: of the edges that end at a position, one continues the encoding before it."""
-        joined = "\0".join(units) + "\0"
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
-        begins = np.cumsum([0, *(len(u) + 1 for u in units)]).tolist()
+    def _relax_side_by_side(self, codes: np.ndarray, begins: np.ndarray, last: np.ndarray, piece_of: np.ndarray) -> None:
+        """Continues the encodings of all units by one character at a time."""
+        starts, ends, ids = self.edges(codes)
+        unknown = np.flatnonzero(~np.isin(codes, self.letters[self.lengths == 1, 0])) + 1
+        starts, ends = np.concatenate([starts, unknown - 1]), np.concatenate([ends, unknown])
+        ids = np.concatenate([ids, np.full(len(unknown), BYTES)])
+        depth = ends - begins[np.searchsorted(begins, ends) - 1]
+        order = np.argsort(depth)
+        starts, ends, ids = starts[order], ends[order], ids[order]
+        steps = np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))
+        for at, to in zip(steps, steps[1:], strict=False):
+            before, after = piece_of[starts[at:to]], ids[at:to]
+            good = (before != OPEN) & ((before == BYTES) | (after == BYTES))
+            ask = np.flatnonzero((before >= 0) & (after >= 0))
+            good[ask] = self._all_fit(before[ask], after[ask])
+            last[ends[at:to][good]], piece_of[ends[at:to][good]] = starts[at:to][good], after[good]
+
+    def _relax_in_order(self, codes: np.ndarray, last: np.ndarray, piece_of: np.ndarray) -> None:
+        """Goes through all positions of long units: of the edges that end at one, one continues the encoding before it."""
         starts, ends, ids = (x.tolist() for x in self.edges(codes))
-        # Start and piece of the edge that ends at each position; BYTES fits every neighbour, as does the start of a unit.
-        last, piece_of = [0] * (len(codes) + 1), [OPEN] * (len(codes) + 1)
-        for begin in begins:
-            piece_of[begin] = BYTES
+        piece, before_end = piece_of.tolist(), last.tolist()
         at, fits, size = 0, self.fits, len(ends)
-        for end, letter in enumerate(joined, 1):
+        for end, letter in enumerate(map(chr, codes.tolist()), 1):
             while at < size and ends[at] == end:
-                if piece_of[end] == OPEN:
-                    before = piece_of[starts[at]]
+                if piece[end] == OPEN:
+                    before = piece[starts[at]]
                     if before == BYTES or (before != OPEN and fits(before, ids[at])):
-                        last[end], piece_of[end] = starts[at], ids[at]
+                        before_end[end], piece[end] = starts[at], ids[at]
                 at += 1
-            if piece_of[end] == OPEN and piece_of[end - 1] != OPEN and letter not in self.scores:
-                last[end], piece_of[end] = end - 1, BYTES
-        for unit, begin in zip(units, begins, strict=False):
-            out, end = [], begin + len(unit)
-            while end > begin:
-                out += [piece_of[end]] if piece_of[end] != BYTES else [self.bytes[b] for b in reversed(joined[end - 1].encode())]
-                end = last[end]
-            self.memo[unit] = array("i", out[::-1])
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        if len(self.memo) > self.memo_units:
-            self.memo = {}
-        units = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list({u for own in units for u in own if u not in self.memo})
-        ends = np.cumsum([len(u) + 1 for u in new])
-        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends // LEARN_CHARS)) + 1):
-            if len(part):
-                self._learn(new[part[0] : part[-1] + 1])
-        return [[i for u in own for i in self.memo[u]] for own in units]
+            if piece[end] == OPEN and piece[end - 1] != OPEN and letter not in self.scores:
+                before_end[end], piece[end] = end - 1, BYTES
+        last[:], piece_of[:] = before_end, piece
+
+    def _encode_units(self, units: list[str], short: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new units in one array, and their number per unit."""
+        codes = np.frombuffer(("\0".join(units) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+        stops = np.cumsum([len(u) + 1 for u in units]) - 1
+        begins = np.concatenate([[0], stops[:-1] + 1])
+        # Start and piece of the edge that ends at each position; BYTES fits every neighbour, as does the start of a unit.
+        last, piece_of = np.zeros(len(codes) + 1, np.int64), np.full(len(codes) + 1, OPEN)
+        piece_of[begins] = BYTES
+        if short:
+            self._relax_side_by_side(codes, begins, last, piece_of)
+        else:
+            self._relax_in_order(codes, last, piece_of)
+        used, at, first = np.zeros(len(codes) + 1, bool), stops, begins
+        while len(at):
+            used[at] = True
+            at = last[at]
+            at, first = at[at > first], first[at > first]
+        path = np.flatnonzero(used)
+        spelt = [list(map(self.bytes.__getitem__, chr(codes[p - 1]).encode())) for p in path[piece_of[path] == BYTES]]
+        width = np.ones(len(path), np.int64)
+        width[piece_of[path] == BYTES] = list(map(len, spelt))
+        ids = np.repeat(piece_of[path], width)
+        ids[ids == BYTES] = [i for own in spelt for i in own]
+        return ids.astype(np.int32), np.bincount(np.searchsorted(stops, path), width, len(units)).astype(np.int64)
+
+    def _learn(self) -> None:
+        new, self.codes.new = self.codes.new, []
+        base, size = len(self.starts), len(self.ids_of)
+        lengths, parts = np.fromiter(map(len, new), np.int64, len(new)), [self.ids_of]
+        self.starts, self.counts = (np.concatenate([x, np.zeros(len(new), np.int64)]) for x in (self.starts, self.counts))
+        for short in (True, False):
+            group = np.flatnonzero((lengths <= SHORT) == short)
+            cuts = np.flatnonzero(np.diff(np.cumsum(lengths[group] + 1) // LEARN_CHARS)) + 1
+            for rows in np.split(group, cuts):
+                if len(rows):
+                    ids, counts = self._encode_units([new[i] for i in rows], short)
+                    self.starts[base + rows], self.counts[base + rows] = size + np.cumsum(counts) - counts, counts
+                    parts.append(ids)
+                    size += len(ids)
+        self.ids_of = np.concatenate(parts)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and their number per text."""
+        if len(self.codes) > self.memo_units:
+            self._forget()
+        codes, ends = [], []
+        for text in texts:
+            if text:
+                codes += map(self.codes.__getitem__, UNIT.findall(SPACE + text.replace(" ", SPACE)))
+            ends.append(len(codes))
+        if self.codes.new:
+            self._learn()
+        found = np.array(codes, np.int64)
+        counts = self.counts[found]
+        totals = np.concatenate([[0], np.cumsum(counts)])[np.array(ends, np.int64)]
+        return self.ids_of[spans_of(self.starts[found], counts)], np.diff(totals, prepend=0)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids without the blank that encoding puts first; broken bytes become replacement characters."""
@@ -167,7 +243,8 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for first, last in row_groups(batch.column("text"), 2_000_000):
                 rows = batch.slice(first, last - first)
-                ids = pa.array(matcher.encode(rows.column("text").to_pylist()), pa.list_(pa.int32()))
+                flat, counts = matcher.encode(rows.column("text").to_pylist())
+                ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), flat)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], ids], [*names, "piece_ids"])
 
     schema = StructType(list(kept.schema.fields)).add("piece_ids", ArrayType(IntegerType()))

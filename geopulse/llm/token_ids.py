@@ -23,7 +23,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class _Codes(dict):
+class Codes(dict):
     """Numbers words in the order they are first asked for and keeps the new ones."""
 
     def __init__(self):
@@ -50,7 +50,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = _Codes()
+        self.codes = Codes()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)

@@ -58,9 +58,10 @@ def model() -> bytes:
 
 
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, model):
-    texts = [None, "", "  a  b\n\tc ", " " * 40, "日本語テキスト、東京。", "ﬁ é é 😀", "<0x0A> <s>", "=====---->>>>", "a\0b", "internationalisation of 1234567.89", "a" * 3000]
+    texts = [None, "", "  a  b\n\tc ", " " * 40, "日本語テキスト、東京。", "ﬁ é é 😀", "<0x0A> <s>", "=====---->>>>", "a\0b", "internationalisation of 1234567.89", "a" * 3000, "\0" + "q\0é" * 40]
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    assert piece_matcher(model).encode(texts) == [library.encode(t or "") for t in texts]
+    ids, counts = piece_matcher(model).encode(texts)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t or "") for t in texts]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     decoded = decode_pieces(encode_pieces(table, model), model).collect()
     assert {r["doc_id"]: r["text"] for r in decoded} == {i: t or "" for i, t in enumerate(texts)}
