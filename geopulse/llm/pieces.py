@@ -35,7 +35,7 @@ NO_PIECE = -np.inf
 class PieceMatcher:
     """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation."""
 
-    def __init__(self, model: bytes, memo_units: int = 1_000_000):
+    def __init__(self, model: bytes, memo_units: int = 600_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
