@@ -460,6 +460,24 @@ STREAM_CLEAN_EVENTS_SQL = _MERGED_BASE + "\nSELECT * FROM clean"
 STREAM_WEEKLY_PROVINCE_INDEX_SQL = _MERGED_BASE + f",\n{_WEEKLY}\nSELECT * FROM weekly"
 STREAM_MAP_COMPARISON_SQL = _MERGED_BASE + f",\n{_ANCHOR}\n" + _comparison("pcode")
 
+# District totals beside those of the events located to a city.
+_SUMMARY_OF = "(WITH {ctes},\n" + _SUMMARY + "\nSELECT * FROM summary)"
+DISTRICT_PRECISION_REPORT_SQL = f"""WITH city AS (SELECT * FROM event_records WHERE ActionGeo_Type = 4),
+every_event AS {_SUMMARY_OF.replace("{ctes}", _clean_ctes("event_records"))},
+precise AS {_SUMMARY_OF.replace("{ctes}", _clean_ctes("city"))}
+SELECT e.pcode, e.district_name, e.province_name, e.event_count, e.total_intensity,
+       coalesce(p.event_count, 0) AS precise_events, coalesce(p.total_intensity, 0.0) AS precise_intensity
+FROM every_event e LEFT JOIN precise p ON p.pcode = e.pcode"""
+
+# One value per observed week for every district code and family.
+WEEKLY_DISTRICT_FAMILY_SERIES_SQL = _DASH + """,
+sums AS (SELECT event_family, pcode, week, coalesce(sum(intensity), 0.0) AS total FROM enriched GROUP BY ALL),
+series AS (SELECT DISTINCT event_family, pcode FROM sums)
+SELECT p.event_family, p.pcode, list(round_even(coalesce(s.total, 0.0), 2) ORDER BY a.position) AS data
+FROM series p CROSS JOIN axis a
+LEFT JOIN sums s ON s.event_family = p.event_family AND s.pcode = p.pcode AND s.week = a.week
+GROUP BY p.event_family, p.pcode"""
+
 # Weeks with their first publication, late events, and national totals then and now.
 _NATIONAL_OF = "(WITH {ctes},\n" + f"{_WEEKLY},\n{_NATIONAL}" + "\nSELECT * FROM national)"
 LATE_ARRIVAL_WEEKLY_SQL = "WITH " + MERGED_EVENTS_CTE + f""",
@@ -538,6 +556,8 @@ SQL_BY_JOB = {
     "summary_statistics": SUMMARY_STATISTICS_SQL,
     "validate_boundaries": VALIDATE_BOUNDARIES_SQL,
     "merge_event_updates": MERGE_EVENT_UPDATES_SQL,
+    "district_precision_report": DISTRICT_PRECISION_REPORT_SQL,
+    "weekly_district_family_series": WEEKLY_DISTRICT_FAMILY_SERIES_SQL,
     "late_arrival_weekly": LATE_ARRIVAL_WEEKLY_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
     "stream_ingest_updates": STREAM_INGEST_UPDATES_SQL,

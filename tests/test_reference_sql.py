@@ -10,10 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from geopulse.plans import publish, queries, reference_sql, restatements
+from geopulse.plans import district_reports, publish, queries, reference_sql, restatements
 from geopulse.streaming import updates
 
-JOBS = {"late_arrival_weekly": restatements.late_arrival_weekly,
+JOBS = {**{n: getattr(district_reports, n) for n in ("district_precision_report", "weekly_district_family_series")},
+        "late_arrival_weekly": restatements.late_arrival_weekly,
         **{n: getattr(queries, n) for n in dir(queries) if not n.startswith("_")},
         **{n: getattr(publish, n) for n in ("publish_summary_csv",)},
         **{n: getattr(updates, n) for n in dir(updates) if n.startswith("stream_")}}
