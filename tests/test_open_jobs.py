@@ -53,6 +53,6 @@ def test_simplified_districts_never_cross_more_than_their_input(spark, small_dir
     for r in read_district_bounds(spark, table_path(small_dir, "district_bounds")).collect():
         geom = [[[list(v) for v in ring] for ring in part] for part in r["geometry"]]
         out = geometry.simplify_geometry(geom, 0.01)
-        flat_in = [geometry._close(np.array(ring, dtype=float)) for part in geom for ring in part]
+        flat_in = [geometry._without_repeats(geometry._close(np.array(ring, dtype=float))) for part in geom for ring in part]
         flat_out = [np.array(ring, dtype=float) for part in out for ring in part]
-        assert geometry._bad_rings(flat_out) <= geometry._bad_rings(flat_in), r["ADM2_PCODE"]
+        assert geometry._contacts(flat_out) <= geometry._contacts(flat_in), r["ADM2_PCODE"]
