@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.matches import located
 
-#: Runs of at least 16 characters of keys and tokens, one of them a digit.
 CHARS = "A-Za-z0-9+/_=-"
-CANDIDATE = rf"(?<![{CHARS}])(?=[A-Za-z+/_=-]*+[0-9])[{CHARS}]{{16,}}+"
+#: A credential's name and what stands between it and its value: = or :, also in JSON and headers, or a URL's way to its user part.
+NAME = r"(?:token|secret|key|passw(?:or)?d|passphrase|pwd|credential)s?+[0-9]*+(?:[_-][a-z0-9_-]{0,24}+)?+"
+ASSIGN = r"\\?+[\"']?+\s*+(?:=>|:=|==?+|:)\s*+\\?+[\"']?+"
+NAMED = rf"(?i:{NAME}{ASSIGN}|authorization{ASSIGN}(?:(?:basic|bearer|digest|token|apikey)\s++)?+|bearer\s++)"
+USER_PART = r"://(?:[^\s/:@]*+:)?+"
+#: The whole value: up to the closing quote, or up to a blank, the next parameter of a URL or the next name; a sentence's last mark is not part of it.
+VALUE = (
+    r"(?:(?<=\\\")[^\"\\\r\n]++(?=\\\")|(?<=[^\\]\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"
+    rf"|(?![\"'])(?:(?![\"']?+[.,;]?+(?:\s|$))(?!,[\"'])(?!&[A-Za-z0-9_.-]++=)(?!{NAMED})\S)++)"
+)
+#: Keys that their form alone gives away: those of AWS, GitHub, Slack, Stripe and Google, and signed web tokens.
+KNOWN_KEY = (
+    r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abeoprs]-[A-Za-z0-9-]{10,}+|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+"
+    r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)"
+)
+#: Runs of at least 16 characters of keys and tokens, one of them a digit, that end before a credential's name.
+RUN = rf"(?=[A-Za-z+/_=-]*+[0-9])(?=(?:(?!{NAMED})[A-Za-z+/_=-])*+[0-9])(?:(?!{NAMED})[{CHARS}]){{16,}}+"
+CANDIDATE = rf"{NAMED}{VALUE}|{USER_PART}[^\s/]*[^\s/@](?=@)|(?<![{CHARS}])(?:{KNOWN_KEY}(?![{CHARS}])|{RUN})"
 CONTEXT_CHARS = 40
-CREDENTIAL = "token|secret|key|passw|auth|credential"
+CREDENTIAL = "token|secret|key|passw|passphrase|pwd|auth|bearer|credential"
 REFERENCE = "commit|sha|checksum|uuid|digest|version|page|http"
 
 
@@ -35,22 +51,30 @@ class SecretModel:
 def candidates(documents: DataFrame) -> DataFrame:
     """Possible secrets of every whole text: doc_id, start, end, candidate, and the text before and after.
 
+    These are whole values after a credential's name, of any length and characters,
+    user parts of URLs, keys of known forms, and long runs that hold a digit.
     Positions are code points from 0, end exclusive. Null texts have none.
     """
     found = documents.select("doc_id", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found")).where(F.size("found") > 0)
     found = found.select("doc_id", "text", F.explode(located(F.col("text"), F.col("found"), CANDIDATE)).alias("m"))
-    start, end = F.col("m.start"), F.col("m.start") + F.length("m.match")
+    lead = F.length(F.regexp_extract("m.match", f"^(?:{NAMED}|{USER_PART})", 0))
+    start, end = F.col("m.start") + lead, F.col("m.start") + F.length("m.match")
     begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
     return found.select(
         "doc_id",
         start.alias("start"),
         end.alias("end"),
-        F.col("m.match").alias("candidate"),
+        F.substring(F.col("m.match"), lead + 1, F.length("m.match")).alias("candidate"),
         F.lower(F.substring(F.col("text"), begin + 1, start - begin)).alias("before"),
         F.lower(F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS))).alias("after"),
     )
 
 
+def is_named() -> Column:
+    """Whether a candidate is the value after a credential's name or the password of a URL."""
+    return F.col("before").rlike(rf"(?:{NAMED}|://[^\s/:@]*+:)$")
+
+
 def features(dictionary: str) -> dict[str, Column]:
     """What the forest sees of a candidate: length, character transitions, dictionary coverage, path and neighbouring words."""
     word, lower = F.col("candidate"), F.lower("candidate")
@@ -69,6 +93,7 @@ def features(dictionary: str) -> dict[str, Column]:
         "path": share("[/_-]"),
         "inside_path": F.col("before").rlike(r"[/.:@]$").cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "named": is_named().cast("double"),
         "credential_word": F.col("before").rlike(CREDENTIAL).cast("double"),
         "reference_word": F.concat_ws(" ", "before", "after").rlike(REFERENCE).cast("double"),
     }
