@@ -259,10 +259,13 @@ def enrich(clean: DataFrame) -> DataFrame:
 _PIPELINES: dict[tuple[str, str], tuple[str, EventPipeline]] = {}
 
 
-def source_state(spark: SparkSession, data_dir: str) -> str:
+SOURCE_TABLES = ("event_records", "event_updates", "district_bounds", "district_bounds_revised", "index_runs")
+
+
+def source_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = SOURCE_TABLES) -> str:
     """Names, sizes and times of the files of the pipeline's source tables."""
     found = []
-    for table in ("event_records", "event_updates", "district_bounds", "district_bounds_revised", "index_runs"):
+    for table in tables:
         path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
         store = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if store.exists(path):

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -36,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.functions import month_key
 from geopulse.operators import merge
 from geopulse.plans import products
-from geopulse.plans.pipeline import EventPipeline, enrich, lasting_folder, pipeline_for
+from geopulse.plans.pipeline import EventPipeline, enrich, lasting_folder, pipeline_for, source_state
 from geopulse.schemas import (
     CLEAN_COLUMNS,
     EVENT_RECORD_COLUMNS,
@@ -357,10 +358,15 @@ class StreamState:
 
 # -- jobs of (spark, data_dir) ----------------------------------------------------------
 def _state(spark: SparkSession, data_dir: str, maintain_clean: bool) -> StreamState:
-    # The folder depends on the data folder alone, so a new application resumes the stream.
-    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=lasting_folder(spark, "streams", data_dir))
+    # A new application resumes the stream, also when files were added to a folder of updates.  Replaced base
+    # tables, or a replaced single file of updates, which the file source would take as read, start it afresh.
+    updates = f"{data_dir.rstrip('/')}/event_updates.parquet"
+    tables = ("event_records", "district_bounds") + (() if is_directory(spark, updates) else ("event_updates",))
+    version = hashlib.sha256(source_state(spark, data_dir, tables).encode()).hexdigest()[:16]
+    workspace = f"{lasting_folder(spark, 'streams', data_dir)}/{version}"
+    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=workspace)
     state = StreamState(pl, name="stream_clean" if maintain_clean else "stream_ingest", maintain_clean=maintain_clean)
-    state.run(f"{data_dir.rstrip('/')}/event_updates.parquet")
+    state.run(updates)
     return state
 
 

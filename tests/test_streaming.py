@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from geopulse.operators import merge
 from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline
 from geopulse.sources import read_event_updates, table_path, write_parquet
-from geopulse.streaming.updates import StreamState
+from geopulse.streaming.updates import StreamState, stream_clean_events, stream_ingest_updates
 
 
 def _split_updates(spark, small_dir, folder, parts=4):
@@ -63,6 +64,44 @@ def test_stream_with_restart_equals_batch_merge(spark, small_dir, scratch):
     assert sorted(restarted.comparison().collect()) == sorted(products.map_comparison(batch.enriched()).collect())
 
 
+def test_replaced_sources_start_afresh_and_added_files_resume(spark, small_dir, scratch):
+    def put(rows, path):
+        """Writes rows as one file, over the one that is there."""
+        out = os.path.join(scratch, f"staged{len(os.listdir(scratch))}")
+        write_parquet(rows.coalesce(1), out)
+        shutil.copyfile(glob.glob(os.path.join(out, "part-*.parquet"))[0], path)
+
+    def want(data):
+        pl = EventPipeline(spark, data, workspace=os.path.join(scratch, "ws"))
+        return sorted(merge.newest_versions(pl.event_records(), pl.event_updates()).collect())
+
+    base = spark.read.parquet(table_path(small_dir, "event_records"))
+    ups = read_event_updates(spark, table_path(small_dir, "event_updates"))
+    early = F.col("GLOBALEVENTID") % 2 == 0
+    single, folder = os.path.join(scratch, "single"), os.path.join(scratch, "folder")
+    for data in (single, folder):
+        os.makedirs(data)
+        shutil.copyfile(table_path(small_dir, "district_bounds"), table_path(data, "district_bounds"))
+        put(base.where(early), table_path(data, "event_records"))
+
+    put(ups.where(early), table_path(single, "event_updates"))
+    assert sorted(stream_ingest_updates(spark, single).collect()) == want(single)
+    cleaned = stream_clean_events(spark, single).count()
+    put(ups, table_path(single, "event_updates"))
+    assert sorted(stream_ingest_updates(spark, single).collect()) == want(single)
+    put(base, table_path(single, "event_records"))
+    assert sorted(stream_ingest_updates(spark, single).collect()) == want(single)
+    assert stream_clean_events(spark, single).count() > cleaned
+
+    os.makedirs(table_path(folder, "event_updates"))
+    put(ups.where(early), os.path.join(table_path(folder, "event_updates"), "a.parquet"))
+    before = stream_ingest_updates(spark, folder).inputFiles()[0]
+    put(ups.where(~early), os.path.join(table_path(folder, "event_updates"), "b.parquet"))
+    after = stream_ingest_updates(spark, folder)
+    assert sorted(after.collect()) == want(folder)
+    assert before.split("/base/")[0] == after.inputFiles()[0].split("/base/")[0]
+
+
 def test_weeks_of_months_skips_malformed_months(spark):
     from geopulse.streaming.updates import weeks_of_months
 
