@@ -56,16 +56,17 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def train(labelled: DataFrame, documents_per_language: int = 5000) -> LanguageModel:
     """Fits the model on rows of text and lang; rows that lack either are left out.
 
-    From each language about documents_per_language documents are taken, by a hash
-    of the text; n-gram counts are summed on the executors, and one row per language
+    From each language about documents_per_language distinct texts are taken, by a
+    hash of the text, and copies count once; n-gram counts are summed on the executors, and one row per language
     and bucket reaches the driver. Without labelled rows the model knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    found = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    counts = {r["lang"]: r["documents"] for r in found}
     if not counts:
         return LanguageModel((), np.zeros(0), np.zeros((1 << BUCKET_BITS, 0)))
-    steps = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents_per_language / n) * 1e6)])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < steps[F.col("lang")])
+    steps = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], min(1.0, documents_per_language / r["texts"]) * 1e6)])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < steps[F.col("lang")]).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = defaultdict(lambda: np.zeros(1 << BUCKET_BITS, np.int64))
