@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import archives, inner_products, languages, neighbours, packing, personal_data, pieces, simhash, token_store
+from geopulse.llm import archives, importance, inner_products, languages, neighbours, packing, personal_data, pieces, repeats, simhash, token_store
 from geopulse.llm.token_ids import tokenizer_file
 
 
@@ -80,3 +80,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = pieces.encode_pieces(documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")), model)
     decoded = pieces.decode_pieces(encoded, model)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.xxhash64("text") == F.col("text_hash")).alias("restored"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier document already has."""
+    return repeats.repeat_digest(_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of the longer documents, likelier the more their words resemble the benchmark's."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
