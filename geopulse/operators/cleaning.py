@@ -19,11 +19,11 @@ DEDUP_KEYS = ["SQLDATE", "EventCode", "ActionGeo_Lat", "ActionGeo_Long"]
 
 @dataclass(frozen=True)
 class ExtractParams:
-    """What the extract keeps: one country, some code families, a look-back."""
+    """What the extract keeps: one country, some code families (all if None), a look-back."""
 
     as_of: dt.date = dt.date(2026, 7, 1)
     country: str = "ID"
-    families: tuple[str, ...] = DEFAULT_FAMILIES
+    families: tuple[str, ...] | None = DEFAULT_FAMILIES
     months: int | None = 24
     days: int | None = None
 
@@ -50,11 +50,8 @@ def _minus_months(day: dt.date, months: int) -> dt.date:
 
 def extract_predicate(params: ExtractParams) -> Column:
     """The three extract predicates as one pushable condition."""
-    return (
-        (F.col("ActionGeo_CountryCode") == F.lit(params.country))
-        & family_predicate(F.col("EventCode"), params.families)
-        & (F.col("SQLDATE") >= F.lit(params.cutoff_key()))
-    )
+    place_and_time = (F.col("ActionGeo_CountryCode") == F.lit(params.country)) & (F.col("SQLDATE") >= F.lit(params.cutoff_key()))
+    return place_and_time if params.families is None else place_and_time & family_predicate(F.col("EventCode"), params.families)
 
 
 def project_source(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intensity rollups, trailing-window totals and period comparisons.
 
-All rollups read the enriched event table.  They aggregate with Spark's
+All rollups read the enriched event table, or totals of it.  They aggregate with Spark's
 partial (map-side) aggregation, so a district or week holding a third of the
 rows costs one partial row per map task before the shuffle.
 """
@@ -15,34 +15,55 @@ from pyspark.sql import functions as F
 from geopulse.functions import ratio, round_half_even, sum0, trend_label
 
 
+TOTALS = ["intensity_sum", "events", "goldstein_sum", "goldstein_count"]
+
+
+def as_totals(source: DataFrame) -> DataFrame:
+    """Enriched events as totals of one event each; totals stay as they are."""
+    if "intensity_sum" in source.columns:
+        return source
+    return source.withColumns(
+        {
+            "intensity_sum": F.col("intensity"),
+            "events": F.col("intensity").isNotNull().cast("long"),
+            "goldstein_sum": F.col("GoldsteinScale"),
+            "goldstein_count": F.col("GoldsteinScale").isNotNull().cast("long"),
+        }
+    )
+
+
+def totals(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unrounded sums and counts per group, from which every coarser rollup follows."""
+    return as_totals(source).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in TOTALS])
+
+
 def intensity_measures() -> list[Column]:
-    """The four standard measures, rounded.
+    """The four standard measures of totals, rounded.
 
     ``event_count`` counts rows with an intensity; ``total_intensity`` is 0.0
     when none has one; ``mean_goldstein`` skips nulls; ``intensity_per_event``
     divides the unrounded total and is null for 0/0.  Totals round to 2
     places, the others to 3, half to even.
     """
-    total = sum0(F.col("intensity"))
-    count = F.count("intensity")
+    total, count = sum0(F.col("intensity_sum")), F.sum("events")
     return [
         round_half_even(total, 2).alias("total_intensity"),
         count.alias("event_count"),
-        round_half_even(F.avg("GoldsteinScale"), 3).alias("mean_goldstein"),
+        round_half_even(ratio(F.sum("goldstein_sum"), F.sum("goldstein_count")), 3).alias("mean_goldstein"),
         round_half_even(ratio(total, count), 3).alias("intensity_per_event"),
     ]
 
 
-def intensity_rollup(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Standard measures per group of ``keys``."""
-    return enriched.groupBy(*keys).agg(*intensity_measures())
+def intensity_rollup(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Standard measures per group of ``keys``, from enriched events or their totals."""
+    return as_totals(source).groupBy(*keys).agg(*intensity_measures())
 
 
-def count_and_intensity(enriched: DataFrame, keys: Sequence[str], count_name: str = "count") -> DataFrame:
-    """Rows with an intensity and their 2-place summed intensity per group."""
-    return enriched.groupBy(*keys).agg(
-        F.count("intensity").alias(count_name),
-        round_half_even(sum0(F.col("intensity")), 2).alias("intensity"),
+def count_and_intensity(source: DataFrame, keys: Sequence[str], count_name: str = "count") -> DataFrame:
+    """Rows with an intensity and their 2-place summed intensity per group, from events or their totals."""
+    return as_totals(source).groupBy(*keys).agg(
+        F.sum("events").alias(count_name),
+        round_half_even(sum0(F.col("intensity_sum")), 2).alias("intensity"),
     )
 
 

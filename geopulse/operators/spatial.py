@@ -25,6 +25,9 @@ floating-point cross product.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,10 +197,10 @@ def point_lookup(
 
 
 def lookup_matches(lookup: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Explodes a point lookup into one row per (point, district) with names."""
+    """Explodes a point lookup into one row per (point, district) with names; ``match`` numbers a point's districts from 0."""
     attrs = bounds.select("ADM2_PCODE", "ADM2_EN", "ADM1_PCODE", "ADM1_EN")
     pairs = lookup.where(F.col("districts") > 0).select(
-        "ActionGeo_Lat", "ActionGeo_Long", F.explode("pcodes").alias("ADM2_PCODE")
+        "ActionGeo_Lat", "ActionGeo_Long", F.posexplode("pcodes").alias("match", "ADM2_PCODE")
     )
     return pairs.join(attrs, "ADM2_PCODE")
 
@@ -211,3 +214,60 @@ def attach_districts(events: DataFrame, matches: DataFrame) -> DataFrame:
     shuffles, where adaptive execution splits a hot point's partition.
     """
     return events.join(matches, ["ActionGeo_Lat", "ActionGeo_Long"], "left")
+
+
+#: Distances, in degrees, that differ by less count as equal.
+SAME_DISTANCE = 1e-9
+
+
+def _cells(low: Column, high: Column, size: float) -> Column:
+    return F.sequence(F.floor(low / F.lit(size)), F.floor(high / F.lit(size)))
+
+
+def _near_edges(points: DataFrame, edges: DataFrame, reach: float) -> DataFrame:
+    """The nearest district of every point that has an edge within reach.
+
+    Edges are listed under each square of side ``reach`` that they may touch, and a
+    point looks into its own square and the eight around it, which hold every edge
+    within reach.
+    """
+    x, y = F.col("ActionGeo_Long"), F.col("ActionGeo_Lat")
+    listed = edges.withColumn("cx", F.explode(_cells(F.least("ax", "bx"), F.greatest("ax", "bx"), reach)))
+    listed = listed.withColumn("cy", F.explode(_cells(F.least("ay", "by"), F.greatest("ay", "by"), reach)))
+    asking = points.withColumn("cx", F.explode(_cells(x - reach, x + reach, reach)))
+    asking = asking.withColumn("cy", F.explode(_cells(y - reach, y + reach, reach)))
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((x - F.col("ax")) * dx + (y - F.col("ay")) * dy) / (dx * dx + dy * dy)))
+    distance = F.hypot(x - F.col("ax") - along * dx, y - F.col("ay") - along * dy)
+    pairs = asking.join(listed, ["cx", "cy"]).select("ActionGeo_Lat", "ActionGeo_Long", "ADM2_PCODE", distance.alias("distance"))
+    per_district = pairs.groupBy("ActionGeo_Lat", "ActionGeo_Long", "ADM2_PCODE").agg(F.min("distance").alias("distance"))
+    found = per_district.groupBy("ActionGeo_Lat", "ActionGeo_Long").agg(
+        F.min("distance").alias("distance"), F.collect_list(F.struct("ADM2_PCODE", "distance")).alias("near")
+    )
+    equal = F.filter("near", lambda d: d["distance"] < F.col("distance") + SAME_DISTANCE)
+    nearest = F.array_min(F.transform(equal, lambda d: d["ADM2_PCODE"]))
+    return found.where(F.col("distance") + SAME_DISTANCE < reach).select("ActionGeo_Lat", "ActionGeo_Long", nearest.alias("ADM2_PCODE"), "distance")
+
+
+def nearest_districts(
+    points: DataFrame, bounds: DataFrame, keep: Callable[[DataFrame, str], DataFrame], first_reach: float = 0.1
+) -> DataFrame:
+    """The nearest district of each distinct point, however far: point, ``ADM2_PCODE`` and distance in degrees.
+
+    The distance is that to the closest place on any ring edge. Equally near districts
+    give the smallest code. Each round looks four times as far for the points that
+    found nothing, so near points never meet distant edges, and the rounds depend on
+    the map's extent, not on the number of points. ``keep`` writes a round's result
+    and reads it back.
+    """
+    edges = ring_edges(bounds).select("ADM2_PCODE", "ax", "ay", "bx", "by")
+    left, reach, found = points.select("ActionGeo_Lat", "ActionGeo_Long"), first_reach, []
+    if edges.isEmpty():
+        return left.limit(0).selectExpr("*", "cast(null as string) ADM2_PCODE", "cast(null as double) distance")
+    while True:
+        near = keep(_near_edges(left, edges, reach), f"nearest_{len(found)}")
+        found.append(near)
+        left = keep(left.join(near, ["ActionGeo_Lat", "ActionGeo_Long"], "left_anti"), f"unplaced_{len(found)}")
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        reach *= 4

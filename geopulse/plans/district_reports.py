@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions import event_intensity, month_key, round_half_even, sum0
+from geopulse.functions import event_intensity, round_half_even, sum0
 from geopulse.operators import rollups, series, spatial
 from geopulse.plans import products
 from geopulse.plans.pipeline import MONTH_COLUMN, EventPipeline, enrich, pipeline_for
-from geopulse.schemas import CLEAN_COLUMNS
+from geopulse.schemas import CLEAN_COLUMNS, DISTRICT_COLUMNS
 from geopulse.sources import read_district_bounds, table_path
 
 POINT = ["ActionGeo_Lat", "ActionGeo_Long"]
@@ -49,7 +49,7 @@ def restate_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     def restated() -> DataFrame:
         lookup = both.select(*POINT, F.col("new_pcodes").alias("pcodes"), F.size("new_pcodes").alias("districts"))
         joined = spatial.attach_districts(pl.deduped(), spatial.lookup_matches(lookup, _revised_bounds(pl)))
-        return joined.select(*CLEAN_COLUMNS, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
+        return pl.as_clean_table(joined)
 
     pl.materialize("clean_restated", restated, (MONTH_COLUMN,))
     kept = pl.deduped().withColumn("intensity", event_intensity(F.col("NumMentions"), F.col("GoldsteinScale")))
@@ -104,5 +104,34 @@ def weekly_district_family_series(spark: SparkSession, data_dir: str) -> DataFra
     """Weekly intensity of every district code within each event family, one value per observed week."""
     pl = pipeline_for(spark, data_dir)
     keys = ["event_family", "pcode"]
-    weekly = rollups.count_and_intensity(pl.enriched(), [*keys, "week"])
+    weekly = rollups.count_and_intensity(pl.totals(), [*keys, "week"])
     return series.dense_arrays(weekly, keys, "intensity", products.week_axis(pl.weekly_province_index()))
+
+
+def assign_nearest_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest district of every event point that lies in none, with its distance in degrees.
+
+    Also writes the completed clean table: events without a district get that of their
+    point, and ``distance`` tells how far away it is (null for events inside a district).
+    """
+    pl = pipeline_for(spark, data_dir)
+    outside = pl.clean().where(F.col("ADM2_PCODE").isNull()).groupBy(*POINT).agg(F.count(F.lit(1)).alias("events"))
+    outside = pl.materialize("unmatched_points", lambda: outside)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return pl.materialize(name, lambda: df)
+
+    nearest = pl.materialize("nearest_districts", lambda: spatial.nearest_districts(outside, pl.district_bounds(), keep))
+
+    def completed() -> DataFrame:
+        names = pl.district_bounds().select(*DISTRICT_COLUMNS)
+        found = nearest.join(names, "ADM2_PCODE").select(*POINT, "distance", *[F.col(c).alias(f"near_{c}") for c in DISTRICT_COLUMNS])
+        joined = pl.clean_table().join(found, POINT, "left")
+        inside = F.col("ADM2_PCODE").isNotNull()
+        filled = [F.when(inside, F.col(c)).otherwise(F.col(f"near_{c}")).alias(c) for c in DISTRICT_COLUMNS]
+        distance = F.when(~inside, F.col("distance")).alias("distance")
+        return joined.select(*[c for c in CLEAN_COLUMNS if c not in DISTRICT_COLUMNS], *filled, distance, MONTH_COLUMN)
+
+    pl.materialize("clean_completed", completed, (MONTH_COLUMN,))
+    result = outside.join(nearest, POINT)
+    return result.select(*POINT, "events", F.col("ADM2_PCODE").alias("pcode"), round_half_even(F.col("distance"), 6).alias("distance"))

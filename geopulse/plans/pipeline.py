@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopulse.functions import event_family, event_intensity, month_key, week_start
-from geopulse.operators import cleaning, spatial
+from geopulse.operators import cleaning, rollups, spatial
 from geopulse.plans import products
 from geopulse.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_EXTRACT_SCHEMA
 from geopulse.sources import (
@@ -38,6 +38,10 @@ from geopulse.sources import (
 
 
 MONTH_COLUMN = "event_month"
+#: Numbers the districts of each event in the clean table from 0.
+MATCH_COLUMN = "match"
+#: What all rollups of the events group by.
+TOTAL_KEYS = ["week", "event_family", "pcode", "district_name", "province_name"]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -96,6 +100,7 @@ class EventPipeline:
     def __post_init__(self) -> None:
         if not self.product_dir:
             self.product_dir = f"{self.workspace}/products" if self.workspace else lasting_folder(self.spark, "products", self.data_dir)
+        self.table_dir = f"{self.workspace}/tables" if self.workspace else lasting_folder(self.spark, "tables", self.data_dir)
         if not self.workspace:
             self.workspace = new_workspace(self.spark)
 
@@ -125,6 +130,10 @@ class EventPipeline:
             self._schemas[name] = df.schema
         return self.spark.read.schema(self._schemas[name]).parquet(self._stages[name])
 
+    def resume(self, name: str, schema: T.StructType) -> None:
+        """Takes a stage that an earlier application completed in this workspace as it is."""
+        self._stages[name], self._schemas[name] = self.path(name), schema
+
     # -- extract ----------------------------------------------------------
     def extract_selection(self) -> DataFrame:
         """Qualifying rows with ``date`` parsed; invalid dates have null ``date``."""
@@ -182,11 +191,28 @@ class EventPipeline:
 
         def build() -> DataFrame:
             matches = spatial.lookup_matches(self.point_lookup(), self.district_bounds())
-            joined = spatial.attach_districts(self.deduped(), matches)
-            return joined.select(*CLEAN_COLUMNS, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
+            return self.as_clean_table(spatial.attach_districts(self.deduped(), matches))
 
         return self.materialize("clean", build, (MONTH_COLUMN,))
 
+    @staticmethod
+    def as_clean_table(joined: DataFrame) -> DataFrame:
+        """Events with their districts in the columns of the written clean table."""
+        match = F.coalesce(MATCH_COLUMN, F.lit(0)).alias(MATCH_COLUMN)
+        return joined.select(*CLEAN_COLUMNS, match, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
+
+    def keep_tables(self, *names: str) -> None:
+        """Replaces the lasting raw and clean tables (or those named) by this pipeline's, once per pipeline.
+
+        They lie in table_dir, one folder per data folder that every session finds. The
+        old table stays until the new one is complete in the workspace.
+        """
+        for name in names or ("raw_extract", "clean"):
+            if f"kept {name}" not in self._stages:
+                rows, parts = (self.clean_table(), (MONTH_COLUMN,)) if name == "clean" else (self.raw_extract(), ())
+                write_parquet(rows, f"{self.table_dir}/{name}", parts)
+                self._stages[f"kept {name}"] = self.table_dir
+
     def clean(self) -> DataFrame:
         """Deduplicated events, one row per containing district (or one unmatched)."""
         return self.clean_table().select(*CLEAN_COLUMNS)
@@ -208,29 +234,36 @@ class EventPipeline:
         start = newest - dt.timedelta(days=days)
         return enrich(table.where(F.col(MONTH_COLUMN) >= start.year * 100 + start.month).select(*CLEAN_COLUMNS))
 
-    def clean_rows(self, events: DataFrame) -> DataFrame:
-        """The clean-table rows of another slice of the event table, with their month.
+    def clean_rows(self, events: DataFrame, params: cleaning.ExtractParams | None = None) -> DataFrame:
+        """The clean-table rows of another slice of the event table, or of another extract, with their month.
 
         Points already in the point lookup reuse its districts; only points never
         seen before go through the spatial join.
         """
-        raw = cleaning.extract_events(events, self.params)
+        raw = cleaning.extract_events(events, params or self.params)
         located = cleaning.filter_bbox(cleaning.drop_null_coords(raw), self.lat_range, self.lon_range)
         point = ["ActionGeo_Lat", "ActionGeo_Long"]
         known, bounds = self.point_lookup(), self.district_bounds()
         fresh = located.select(*point).distinct().join(known.select(*point), point, "left_anti")
         names = bounds.select("ADM2_PCODE", "ADM2_EN", "ADM1_PCODE", "ADM1_EN")
         new_matches = spatial.points_in_districts(fresh, bounds, self.band_degrees).join(names, "ADM2_PCODE")
-        matches = spatial.lookup_matches(known, bounds).unionByName(new_matches)
+        matches = spatial.lookup_matches(known, bounds).drop(MATCH_COLUMN).unionByName(new_matches)
         joined = spatial.attach_districts(cleaning.dedup_keep_best(located), matches)
         return joined.select(*CLEAN_COLUMNS, month_key(F.col("SQLDATE")).alias(MONTH_COLUMN))
 
     # -- rollups that several products share, computed once ------------------
+    def totals(self) -> DataFrame:
+        """Unrounded sums per week, event family and district: one scan of the events serves every rollup.
+
+        Its size depends on weeks and districts, not on events.
+        """
+        return self.materialize("totals", lambda: rollups.totals(self.enriched(), TOTAL_KEYS))
+
     def weekly_province_index(self) -> DataFrame:
-        return self.materialize("weekly_province_index", lambda: products.weekly_province_index(self.enriched()))
+        return self.materialize("weekly_province_index", lambda: products.weekly_province_index(self.totals()))
 
     def district_summary(self) -> DataFrame:
-        return self.materialize("district_summary", lambda: products.district_summary(self.enriched()))
+        return self.materialize("district_summary", lambda: products.district_summary(self.totals()))
 
     def map_comparison(self) -> DataFrame:
         return self.materialize("map_comparison", lambda: products.map_comparison(self.recent_enriched(60)))
@@ -239,7 +272,7 @@ class EventPipeline:
         return self.materialize("map_lookup_by_family", lambda: products.map_lookup_by_family(self.recent_enriched(60)))
 
     def family_district_weekly(self) -> DataFrame:
-        return self.materialize("family_district_weekly", lambda: products.family_district_weekly(self.enriched()))
+        return self.materialize("family_district_weekly", lambda: products.family_district_weekly(self.totals()))
 
 
 def enrich(clean: DataFrame) -> DataFrame:

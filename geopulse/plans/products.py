@@ -108,9 +108,8 @@ def national_trend(national: DataFrame) -> DataFrame:
 
 def national_by_family(enriched: DataFrame, axis: DataFrame, families: Sequence[str] = DEFAULT_FAMILIES) -> DataFrame:
     """Dense weekly count and intensity per family with partial 4-row means."""
-    sparse = enriched.groupBy("event_family", "week").agg(
-        F.count("intensity").cast("double").alias("events"),
-        F.coalesce(F.sum("intensity"), F.lit(0.0)).alias("intensity"),
+    sparse = rollups.totals(enriched, ["event_family", "week"]).select(
+        "event_family", "week", F.col("events").cast("double").alias("events"), F.coalesce("intensity_sum", F.lit(0.0)).alias("intensity")
     )
     fams = axis.select(F.explode(F.array(*[F.lit(f) for f in families])).alias("event_family")).distinct()
     sparse = sparse.join(fams, "event_family", "left_semi")

@@ -77,9 +77,9 @@ def family_map_documents(pl: EventPipeline) -> dict[str, DataFrame]:
 
 def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
     """Every dashboard document as a one-row, one-column JSON frame, by file name."""
-    e, families = pl.enriched(), pl.params.families
+    totals, families = pl.totals(), pl.params.families
     weekly, summary, comparison, fdw = pl.weekly_province_index(), pl.district_summary(), pl.map_comparison(), pl.family_district_weekly()
-    dw = pl.materialize("district_weekly", lambda: products.district_weekly(e))
+    dw = pl.materialize("district_weekly", lambda: products.district_weekly(totals))
     axis = pl.materialize("week_axis", lambda: products.week_axis(weekly))
     national = products.national_weekly(weekly)
     table = products.district_table(summary, comparison, rollups.trailing_totals(pl.recent_enriched(60), ["pcode"], 7))
@@ -98,7 +98,7 @@ def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
     return {
         "weeks.json": documents.values_document(products.week_axis_labels(axis), "position", "week"),
         "national.json": trend_document(products.national_trend(national)),
-        "national_by_code.json": family_trend_document(products.national_by_family(e, axis, families), families),
+        "national_by_code.json": family_trend_document(products.national_by_family(totals, axis, families), families),
         "province_datasets.json": series(products.province_series(weekly, axis)),
         "district_trend_count.json": series(products.district_series(dw, axis, "count")),
         "district_trend_intens.json": series(products.district_series(dw, axis, "intensity")),
@@ -109,7 +109,7 @@ def dashboard_documents(pl: EventPipeline) -> dict[str, DataFrame]:
         "map_lookup.json": map_document(products.map_lookup(comparison)),
         **family_map_documents(pl),
         "district_table.json": documents.records_document(table, ["position"], [c for c in table.columns if c != "position"]),
-        "meta.json": documents.row_document(products.dashboard_meta(national, axis, weekly, summary, e)),
+        "meta.json": documents.row_document(products.dashboard_meta(national, axis, weekly, summary, pl.enriched())),
     }
 
 
@@ -132,10 +132,15 @@ def geojson_lines(simplified: DataFrame) -> DataFrame:
         F.struct("pcode", "district", "province").alias("properties"),
         F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"),
     )
+    return collection_lines(simplified.select("pcode", F.to_json(feature).alias("value")))
+
+
+def collection_lines(features: DataFrame) -> DataFrame:
+    """The lines of a GeoJSON FeatureCollection, given the code and text of each feature, with their order."""
     place = F.row_number().over(Window.orderBy("pcode"))  # one row per district
-    features = simplified.select(place.alias("line"), F.to_json(feature).alias("value"))
+    features = features.select(place.alias("line"), "value")
     features = features.select("line", F.concat(F.when(F.col("line") > 1, ",").otherwise(""), "value").alias("value"))
-    frame = simplified.sparkSession.createDataFrame(
+    frame = features.sparkSession.createDataFrame(
         [(0, '{"type":"FeatureCollection","features":['), (2**31 - 1, "]}")], "line int, value string"
     )
     return frame.unionByName(features)
@@ -208,6 +213,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     stages += [(name, df) for name, df in publish_summary_csvs(pl).items()]
     docs = publish_dashboard(pl)
     bounds = publish_boundaries(pl)
+    pl.keep_tables()
     counts = [df.agg(F.lit(name).alias("product"), F.count(F.lit(1)).alias("rows")) for name, df in stages]
     counts.append(docs.agg(F.lit("dashboard_documents").alias("product"), F.count(F.lit(1)).alias("rows")))
     counts.append(bounds.agg(F.lit(BOUNDARY_FILE).alias("product"), F.count(F.lit(1)).alias("rows")))

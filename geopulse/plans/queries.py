@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import cleaning, geometry, merge, profile, rollups
 from geopulse.plans import products, publish
-from geopulse.plans.pipeline import EventPipeline, pipeline_for
+from geopulse.plans.pipeline import MATCH_COLUMN, EventPipeline, pipeline_for
 from geopulse.schemas import RAW_COLUMNS, SOURCE_COLUMNS
 
 LOG = logging.getLogger(__name__)
@@ -28,8 +28,10 @@ def _pl(spark: SparkSession, data_dir: str) -> EventPipeline:
 
 # -- extract -------------------------------------------------------------------
 def extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region, code families and 24-month look-back; invalid dates quarantined."""
-    return _pl(spark, data_dir).raw_extract()
+    """Region, code families and 24-month look-back, invalid dates quarantined; replaces the raw table of the last run."""
+    pl = _pl(spark, data_dir)
+    pl.keep_tables("raw_extract")
+    return pl.raw_extract()
 
 
 def sample_events(spark: SparkSession, data_dir: str, days: int = 7, n: int = 500) -> DataFrame:
@@ -100,14 +102,20 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- clean and geocode ---------------------------------------------------------------
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written clean table; the rows left after each cleaning stage go to the log."""
+    """The clean table, which replaces that of the last run; the rows left after each cleaning stage go to the log."""
     for row in cleaning_funnel(spark, data_dir).orderBy("stage_order").collect():
         LOG.info("clean_events: %d rows after %s", row["rows"], row["stage"])
-    return _pl(spark, data_dir).clean()
+    pl = _pl(spark, data_dir)
+    pl.keep_tables()
+    return pl.clean()
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows after load, null drop, box, dedup and the spatial join."""
+    """Rows after load, null drop, box, dedup and the spatial join.
+
+    The written clean table numbers the districts of each event, so its first
+    ones count the events after dedup without running dedup again.
+    """
     pl = _pl(spark, data_dir)
     lat, lon = F.col("ActionGeo_Lat"), F.col("ActionGeo_Long")
     has_point = lat.isNotNull() & lon.isNotNull()
@@ -115,8 +123,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = pl.raw_extract().agg(
         F.count(F.lit(1)).alias("load"), F.count_if(has_point).alias("null_drop"), F.count_if(boxed).alias("box")
     )
-    dedup = pl.dedup_groups().agg(F.count(F.lit(1))).scalar()
-    joined = pl.clean().agg(F.count(F.lit(1))).scalar()
+    written = pl.clean_table().agg(F.count_if(F.col(MATCH_COLUMN) == 0).alias("dedup"), F.count(F.lit(1)).alias("joined"))
+    dedup, joined = written.select("dedup").scalar(), written.select("joined").scalar()
     stages = [("load", F.col("load")), ("null_drop", F.col("null_drop")), ("box", F.col("box")), ("dedup", dedup), ("spatial_join", joined)]
     cells = F.array(
         *[F.struct(F.lit(s).alias("stage"), F.lit(i).cast("int").alias("stage_order"), c.cast("long").alias("rows")) for i, (s, c) in enumerate(stages, 1)]
@@ -172,11 +180,11 @@ def map_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_district_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.weekly_district_index(_pl(spark, data_dir).enriched())
+    return products.weekly_district_index(_pl(spark, data_dir).totals())
 
 
 def province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.province_summary(_pl(spark, data_dir).enriched())
+    return products.province_summary(_pl(spark, data_dir).totals())
 
 
 def province_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +192,11 @@ def province_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.district_weekly(_pl(spark, data_dir).enriched())
+    return products.district_weekly(_pl(spark, data_dir).totals())
 
 
 def family_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.family_weekly(_pl(spark, data_dir).enriched())
+    return products.family_weekly(_pl(spark, data_dir).totals())
 
 
 def family_district_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +204,11 @@ def family_district_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_province_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.weekly_province_family_index(_pl(spark, data_dir).enriched())
+    return products.weekly_province_family_index(_pl(spark, data_dir).totals())
 
 
 def district_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.district_family_summary(_pl(spark, data_dir).enriched())
+    return products.district_family_summary(_pl(spark, data_dir).totals())
 
 
 # -- national series and dashboard ---------------------------------------------------
@@ -233,7 +241,7 @@ def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     pl = _pl(spark, data_dir)
     fam = pl.materialize(
-        "national_by_family", lambda: products.national_by_family(pl.enriched(), _axis(spark, data_dir), pl.params.families)
+        "national_by_family", lambda: products.national_by_family(pl.totals(), _axis(spark, data_dir), pl.params.families)
     )
     publish.publish_documents(pl, {"national_by_code.json": publish.family_trend_document(fam, pl.params.families)})
     return fam
@@ -260,7 +268,7 @@ def province_rolling_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_rolling_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    wd = products.weekly_district_index(_pl(spark, data_dir).enriched())
+    wd = products.weekly_district_index(_pl(spark, data_dir).totals())
     return products.district_rolling_intensity(wd, _axis(spark, data_dir))
 
 
@@ -273,12 +281,12 @@ def province_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    dw = products.district_weekly(_pl(spark, data_dir).enriched())
+    dw = products.district_weekly(_pl(spark, data_dir).totals())
     return products.district_series(dw, _axis(spark, data_dir), "count")
 
 
 def district_series_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    dw = products.district_weekly(_pl(spark, data_dir).enriched())
+    dw = products.district_weekly(_pl(spark, data_dir).totals())
     return products.district_series(dw, _axis(spark, data_dir), "intensity")
 
 

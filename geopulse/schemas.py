@@ -72,6 +72,21 @@ INDEX_RUN_SCHEMA = T.StructType(
 DISTRICT_COLUMNS = ["ADM2_EN", "ADM2_PCODE", "ADM1_EN", "ADM1_PCODE"]
 CLEAN_COLUMNS = RAW_COLUMNS + DISTRICT_COLUMNS
 
+#: The clean table as streams maintain it, partitioned by event month.
+CLEAN_SCHEMA = T.StructType(
+    RAW_EXTRACT_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in DISTRICT_COLUMNS] + [T.StructField("event_month", T.LongType())]
+)
+
+POINT_LOOKUP_SCHEMA = T.StructType(
+    [
+        T.StructField("ActionGeo_Lat", T.DoubleType()),
+        T.StructField("ActionGeo_Long", T.DoubleType()),
+        T.StructField("pcodes", T.ArrayType(T.StringType())),
+        T.StructField("districts", T.IntegerType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
+
 ENRICHED_COLUMNS = CLEAN_COLUMNS + [
     "week",
     "intensity",

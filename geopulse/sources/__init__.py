@@ -4,7 +4,6 @@ from geopulse.sources.sinks import (
     read_csv,
     release_file,
     write_csv,
-    write_json_document,
     write_parquet,
 )
 from geopulse.sources.tables import (
@@ -24,6 +23,5 @@ __all__ = [
     "table_path",
     "release_file",
     "write_csv",
-    "write_json_document",
     "write_parquet",
 ]

@@ -79,14 +79,3 @@ def release_file(spark: SparkSession, written: str, target: str) -> None:
     options[0] = rename.OVERWRITE
     store.mkdirs(goal.getParent())
     hadoop.FileContext.getFileContext(store.getUri(), conf).rename(parts[0], goal, options)
-
-
-def write_json_document(doc: DataFrame, path: str) -> None:
-    """Write a one-row, one-string-column frame as a single JSON text file.
-
-    The frame holds an already aggregated document (weeks, districts), so one
-    partition is the right size.
-    """
-    if len(doc.columns) != 1:
-        raise ValueError("a JSON document frame must have exactly one column")
-    doc.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(path)

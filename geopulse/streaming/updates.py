@@ -40,9 +40,11 @@ from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline, enrich, lasting_folder, pipeline_for, source_state
 from geopulse.schemas import (
     CLEAN_COLUMNS,
+    CLEAN_SCHEMA,
     EVENT_RECORD_COLUMNS,
     EVENT_RECORD_SCHEMA,
     MAP_COMPARISON_SCHEMA,
+    POINT_LOOKUP_SCHEMA,
     WEEKLY_PROVINCE_SCHEMA,
 )
 from geopulse.sources import write_parquet
@@ -61,6 +63,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether Spark finished writing a table."""
+    return path_exists(spark, f"{table}/_SUCCESS")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jpath, fs = _fs_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
@@ -204,7 +211,7 @@ class StreamState:
         """Writes the tables of the base events (once per folder)."""
         if not self.maintain_clean or path_exists(self.pl.spark, self.folder("initialized")):
             return
-        write_parquet(self.pl.clean_table(), self.clean_path, (MONTH,))
+        write_parquet(self.pl.clean_table().select(*CLEAN_SCHEMA.names), self.clean_path, (MONTH,))
         weekly = products.weekly_province_index(enrich(self.clean()))
         weekly = weekly.withColumn(WEEK_MONTH, week_month(F.col("week")))
         write_parquet(weekly, self.folder("weekly_province"), (WEEK_MONTH,))
@@ -213,7 +220,7 @@ class StreamState:
 
     def clean_table(self) -> DataFrame:
         """The maintained clean table with its month column, read with a declared schema."""
-        return self.pl.spark.read.schema(self.pl.clean_table().schema).parquet(self.clean_path)
+        return self.pl.spark.read.schema(CLEAN_SCHEMA).parquet(self.clean_path)
 
     def clean(self) -> DataFrame:
         return self.clean_table().select(*CLEAN_COLUMNS)
@@ -227,12 +234,14 @@ class StreamState:
         return self.pl.spark.read.schema(MAP_COMPARISON_SCHEMA).parquet(self.folder("map_comparison"))
 
     def _compacted_version(self) -> int | None:
-        """Highest batch id folded into a base snapshot, or None."""
-        path = self.folder("base")
-        if not path_exists(self.pl.spark, path):
-            return None
-        schema = T.StructType(EVENT_RECORD_SCHEMA.fields + [T.StructField("version", T.LongType())])
-        return self.pl.spark.read.schema(schema).parquet(path).agg(F.max("version")).first()[0]
+        """Highest batch id folded into a complete base snapshot, or None.
+
+        A snapshot that a crash left half written has no success marker and is passed over.
+        """
+        path, fs = _fs_path(self.pl.spark, self.folder("base"))
+        found = [f.getPath() for f in fs.listStatus(path)] if fs.exists(path) else []
+        versions = [p.getName().removeprefix("version=") for p in found if is_complete(self.pl.spark, p.toString())]
+        return max(map(int, versions), default=None)
 
     def base(self) -> DataFrame:
         """The event table the log applies to: the newest snapshot, or the source."""
@@ -364,7 +373,10 @@ def _state(spark: SparkSession, data_dir: str, maintain_clean: bool) -> StreamSt
     tables = ("event_records", "district_bounds") + (() if is_directory(spark, updates) else ("event_updates",))
     version = hashlib.sha256(source_state(spark, data_dir, tables).encode()).hexdigest()[:16]
     workspace = f"{lasting_folder(spark, 'streams', data_dir)}/{version}"
-    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=workspace)
+    pl = dataclasses.replace(pipeline_for(spark, data_dir), workspace=workspace, _stages={}, _schemas={})
+    if is_complete(spark, pl.path("point_lookup")):
+        # Later applications resume with the spatial join of the first.
+        pl.resume("point_lookup", POINT_LOOKUP_SCHEMA)
     state = StreamState(pl, name="stream_clean" if maintain_clean else "stream_ingest", maintain_clean=maintain_clean)
     state.run(updates)
     return state

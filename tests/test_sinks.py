@@ -8,7 +8,7 @@ import os
 
 from geopulse.plans import documents
 from geopulse.schemas import DISTRICT_SUMMARY_SCHEMA
-from geopulse.sources import read_csv, write_csv, write_json_document
+from geopulse.sources import read_csv, write_csv
 
 
 def test_csv_round_trip_keeps_awkward_names(spark, scratch):
@@ -25,15 +25,11 @@ def test_csv_round_trip_keeps_awkward_names(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_json_documents_parse_back(spark, scratch):
+def test_json_documents_parse_back(spark):
     df = spark.createDataFrame([("b", 2, 1.5), ("a", 1, 0.5)], "k string, pos int, v double")
-    path = os.path.join(scratch, "doc.json")
-    write_json_document(documents.lookup_document(df, "k", ["pos", "v"]), path)
-    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(path + "/part-*"))
-    assert json.loads(text) == {"a": {"pos": 1, "v": 0.5}, "b": {"pos": 2, "v": 1.5}}
-    write_json_document(documents.records_document(df, ["pos"], ["k", "v"]), path)
-    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(path + "/part-*"))
-    assert json.loads(text) == [{"k": "a", "v": 0.5}, {"k": "b", "v": 1.5}]
+    lookup, records = documents.lookup_document(df, "k", ["pos", "v"]), documents.records_document(df, ["pos"], ["k", "v"])
+    assert json.loads(lookup.first()[0]) == {"a": {"pos": 1, "v": 0.5}, "b": {"pos": 2, "v": 1.5}}
+    assert json.loads(records.first()[0]) == [{"k": "a", "v": 0.5}, {"k": "b", "v": 1.5}]
 
 
 def test_geojson_boundaries_read_polygons_and_multipolygons(spark, scratch):
