@@ -12,12 +12,11 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.storage import map_batches, stored
+from geopulse.llm.storage import file_system, map_batches, stored
 from geopulse.plans.pipeline import new_workspace
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(target)
+        store, base = file_system(target)
         store.create_dir(base)
         task = TaskContext.get()
         out, size, count, number = io.BytesIO(), 0, 0, 0
@@ -127,7 +126,7 @@ def read_archives(spark: SparkSession, archives: DataFrame, payloads: bool = Tru
         for batch in batches:
             for path, folder in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows, size = [], 0
-                with fs.FileSystem.from_uri(folder)[0].open_input_file(path) as f:
+                with file_system(folder)[0].open_input_file(path) as f:
                     for record in parse_archive(gzip.GzipFile(fileobj=f)):
                         rows.append(record if payloads else record | {"payload": None})
                         size += record["payload_bytes"] if payloads else 100

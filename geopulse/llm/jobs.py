@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import archives, importance, inner_products, languages, neighbours, packing, personal_data, pieces, repeats, simhash, token_store
+from geopulse.llm import archives, importance, inner_products, languages, neighbours, packing, personal_data, pieces, repeats, secret_scan, simhash, token_store
+from geopulse.llm.storage import stored
 from geopulse.llm.token_ids import tokenizer_file
 
 
@@ -32,6 +33,13 @@ def document_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_copy_groups(_table(spark, data_dir, "documents"))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, after a forest trained on labelled candidates of two thirds of them has removed false ones."""
+    found = stored(secret_scan.candidates(_table(spark, data_dir, "documents")), "secret-candidates")
+    findings = found.where(~held_out()).withColumn("is_secret", secret_scan.is_secret())
+    return secret_scan.find_secrets(found, secret_scan.train_forest(findings))
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document: counts per kind, positions and a digest of them."""
     return personal_data.span_digest(_table(spark, data_dir, "documents"))

@@ -96,7 +96,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, nearest: int = 10,
     finite take no part; a query is not compared with its own id, and ties go to the
     smaller vec_id. Rows that repeat an id count once. score is the true distance.
     """
-    vectors, asked = (usable_vectors(t).where(F.exists("embedding", lambda x: x != 0)) for t in (table, queries))
+    vectors, asked = (t.where(F.exists("embedding", lambda x: x != 0)) for t in usable_vectors(table, queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
     rows = np.array(sample.column("embedding").to_pylist(), float)
     coder = learn_coder(rows, nearest) if len(rows) else None

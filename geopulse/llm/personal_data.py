@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.matches import located
+from geopulse.llm.matches import bound, located, piece, running, text_blocks
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -107,14 +107,14 @@ def _check(kind: str) -> Callable[[Column], Column]:
     return lambda m: _holds(kind, m["match"])
 
 
-def _scored(text: Column, order: int, kind: Kind) -> Callable[[Column], Column]:
+def _scored(blocks: Column, order: int, kind: Kind) -> Callable[[Column], Column]:
     """Turns a checked match into a span whose score counts the words around it."""
 
     def span(match: Column) -> Column:
-        start, length = match["start"], F.length(match["match"])
-        near = F.lower(F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, length + 2 * CONTEXT_CHARS))
+        start, end = match["start"], match["start"] + F.length(match["match"])
+        near = F.lower(piece(blocks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), end + CONTEXT_CHARS))
         bonus = F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + length).alias("end"), F.least(F.lit(1.0), kind.score + bonus).alias("score"))
+        return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.least(F.lit(1.0), kind.score + bonus).alias("score"))
 
     return span
 
@@ -130,20 +130,23 @@ def with_spans(documents: DataFrame) -> DataFrame:
     that fails its check is dropped and its characters are not tried again. A null
     text has no spans. A column that is already named pii_spans is replaced.
     """
+    prefix = "_"
+    while any(c.lower().startswith(prefix) for c in documents.columns):
+        prefix += "_"
+    names = [f"{prefix}{kind.name}" for kind in KINDS]
+    text, blocks = F.coalesce("text", F.lit("")), f"{prefix}blocks"
     out = documents.drop("pii_spans")
-    text = F.coalesce("text", F.lit(""))
-    names = []
-    for order, kind in enumerate(KINDS):
-        name = f"_{kind.name}_matches"
-        names.append(name)
+    for kind, name in zip(KINDS, names, strict=True):
         out = out.withColumn(name, F.when(text.rlike(kind.sign), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))))
+    out = out.withColumn(blocks, F.when(F.greatest(*[F.size(n) for n in names]) > 0, text_blocks(text)))
+    for order, (kind, name) in enumerate(zip(KINDS, names, strict=True)):
         placed = F.filter(located(text, F.col(name), kind.pattern), _check(kind.name))
-        spans = F.filter(F.transform(placed, _scored(text, order, kind)), lambda s: s["score"] >= MIN_SCORE)
+        spans = F.filter(F.transform(placed, _scored(F.col(blocks), order, kind)), lambda s: s["score"] >= MIN_SCORE)
         out = out.withColumn(name, F.when(F.size(name) > 0, spans))
     every = F.array_sort(F.flatten(F.array_compact(F.array(*names))))
     kinds = F.array(*[F.lit(k.name) for k in KINDS])
     every = F.transform(every, lambda s: F.struct(kinds[s["order"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
-    return out.withColumn("pii_spans", every.cast(f"array<{SPAN}>")).drop(*names)
+    return out.withColumn("pii_spans", every.cast(f"array<{SPAN}>")).drop(blocks, *names)
 
 
 def mask(documents: DataFrame) -> DataFrame:
@@ -152,20 +155,20 @@ def mask(documents: DataFrame) -> DataFrame:
     Overlapping spans become one mark with the kind of the first. n_chars, where
     present, follows the new text. Texts without spans, null ones too, stay as they are.
     """
-    found = with_spans(documents)
-    text = F.col("text")
-    state = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    pieces = F.aggregate(
-        "pii_spans",
-        state,
-        lambda a, s: F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["parts"].alias("parts"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(a["parts"], F.array(F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">")))).alias("parts"))
-        ),
-        lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.length(text))),
-    )
-    masked = found.withColumn("text", F.when(F.size("pii_spans") > 0, pieces).otherwise(text))
+
+    def masked_text(blocks: Column) -> Column:
+        # A span opens a mark unless an earlier one reaches into it.
+        reach = running(F.transform("pii_spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        spans = F.zip_with("pii_spans", reach, lambda s, before: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), before.alias("before")))
+        marks = F.filter(spans, lambda s: s["start"] >= s["before"])
+        parts = F.transform(marks, lambda s: F.concat(piece(blocks, s["before"], s["start"]), F.lit("<"), s["kind"], F.lit(">")))
+        last = F.array_max(F.transform("pii_spans", lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), piece(blocks, last, F.length("text")))
+
+    found, some = with_spans(documents), F.size("pii_spans") > 0
+    masked = found.withColumn("text", F.when(some, bound(text_blocks(F.col("text")), masked_text)).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("pii_spans") > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        masked = masked.withColumn("n_chars", F.when(some, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return masked.select(documents.columns)
 
 

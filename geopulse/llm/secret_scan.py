@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.matches import located
+from geopulse.llm.matches import bound, located, piece, text_blocks
 
 CHARS = "A-Za-z0-9+/_=-"
 #: A credential's name and what stands between it and its value: = or :, also in JSON and headers, or a URL's way to its user part.
@@ -36,6 +36,13 @@ RUN = rf"(?=[A-Za-z+/_=-]*+[0-9])(?=(?:(?!{NAMED})[A-Za-z+/_=-])*+[0-9])(?:(?!{N
 CANDIDATE = rf"{NAMED}{VALUE}|{USER_PART}[^\s/]*[^\s/@](?=@)|(?<![{CHARS}])(?:{KNOWN_KEY}(?![{CHARS}])|{RUN})"
 CONTEXT_CHARS = 40
 CREDENTIAL = "token|secret|key|passw|passphrase|pwd|auth|bearer|credential"
+#: Numbers, dates and versions, words with a short number, and values of up to six characters.
+ORDINARY = r"^(?:[0-9.,:/_+-]+|\p{L}+[_-]?[0-9]{0,4}|.{1,6})$"
+#: Names that only go before secrets.
+PASSWORD = r"(?:passw(?:or)?d|passphrase|pwd|secret|credential|bearer|authorization)[^\s]{0,24}\s*\S{0,4}\s*[\"']?(?:basic\s+|token\s+)?$|://[^\s/]*$"
+#: Words and short numbers joined by slashes, dashes or underscores, as in paths and titles.
+PATH = r"^[/_=+-]*(?:[A-Za-z]+|[0-9]{1,8})(?:[/_=+-]+(?:[A-Za-z]+|[0-9]{1,8}))+[/_=+-]*$"
+CHECKSUM = r"\b(?:commit|sha-?[0-9]*|md5|checksum|digest|uuid|etag|revision)[\"']?\s*[=:]?\s*[\"']?$"
 REFERENCE = "commit|sha|checksum|uuid|digest|version|page|http"
 
 
@@ -55,19 +62,22 @@ def candidates(documents: DataFrame) -> DataFrame:
     user parts of URLs, keys of known forms, and long runs that hold a digit.
     Positions are code points from 0, end exclusive. Null texts have none.
     """
+    def described(blocks: Column) -> Column:
+        def one(m: Column) -> Column:
+            lead = F.length(F.regexp_extract(m["match"], f"^(?:{NAMED}|{USER_PART})", 0))
+            start, end = m["start"] + lead, m["start"] + F.length(m["match"])
+            return F.struct(
+                start.alias("start"),
+                end.alias("end"),
+                F.substring(m["match"], lead + 1, F.length(m["match"])).alias("candidate"),
+                F.lower(piece(blocks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)).alias("before"),
+                F.lower(piece(blocks, end, end + CONTEXT_CHARS)).alias("after"),
+            )
+
+        return F.transform(located(F.col("text"), F.col("found"), CANDIDATE), one)
+
     found = documents.select("doc_id", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found")).where(F.size("found") > 0)
-    found = found.select("doc_id", "text", F.explode(located(F.col("text"), F.col("found"), CANDIDATE)).alias("m"))
-    lead = F.length(F.regexp_extract("m.match", f"^(?:{NAMED}|{USER_PART})", 0))
-    start, end = F.col("m.start") + lead, F.col("m.start") + F.length("m.match")
-    begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    return found.select(
-        "doc_id",
-        start.alias("start"),
-        end.alias("end"),
-        F.substring(F.col("m.match"), lead + 1, F.length("m.match")).alias("candidate"),
-        F.lower(F.substring(F.col("text"), begin + 1, start - begin)).alias("before"),
-        F.lower(F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS))).alias("after"),
-    )
+    return found.select("doc_id", bound(text_blocks(F.col("text")), described).alias("candidates")).select("doc_id", F.inline("candidates"))
 
 
 def is_named() -> Column:
@@ -75,6 +85,24 @@ def is_named() -> Column:
     return F.col("before").rlike(rf"(?:{NAMED}|://[^\s/:@]*+:)$")
 
 
+def is_secret() -> Column:
+    """A first label for candidates that nobody has reviewed; null where neither answer is clear.
+
+    True for keys of known forms, and for values after a credential's name that look like
+    nothing else. False for numbers, dates, short codes and numbered words after a mere
+    "key" or "token", which many texts use for other things, and for numbers, paths and
+    checksums without any name. A password may be any word, so those stay open.
+    """
+    word, before, named = F.col("candidate"), F.col("before"), is_named()
+    ordinary = word.rlike(ORDINARY)
+    return (
+        F.when(word.rlike(f"^{KNOWN_KEY}$"), True)
+        .when(named & ~ordinary, True)
+        .when(named & ~before.rlike(PASSWORD), False)
+        .when(~named & (word.rlike("^[0-9=_+/-]+$") | word.rlike(PATH) | before.rlike(CHECKSUM)), False)
+    )
+
+
 def features(dictionary: str) -> dict[str, Column]:
     """What the forest sees of a candidate: length, character transitions, dictionary coverage, path and neighbouring words."""
     word, lower = F.col("candidate"), F.lower("candidate")
@@ -93,7 +121,6 @@ def features(dictionary: str) -> dict[str, Column]:
         "path": share("[/_-]"),
         "inside_path": F.col("before").rlike(r"[/.:@]$").cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
-        "named": is_named().cast("double"),
         "credential_word": F.col("before").rlike(CREDENTIAL).cast("double"),
         "reference_word": F.concat_ws(" ", "before", "after").rlike(REFERENCE).cast("double"),
     }
@@ -125,9 +152,8 @@ def train_forest(findings: DataFrame, max_findings: int = 20_000, dictionary_wor
     return SecretModel(forest.fit(_assembled(sample, dictionary).select("features", F.col("is_secret").cast("double").alias("label"))), 0.0, dictionary)
 
 
-def find_secrets(documents: DataFrame, model: SecretModel, min_score: float = 0.5) -> DataFrame:
-    """Secrets of every whole text that the forest confirms: doc_id, start, end and score, not the secrets themselves."""
-    found = candidates(documents)
+def find_secrets(found: DataFrame, model: SecretModel, min_score: float = 0.5) -> DataFrame:
+    """The candidates that the forest confirms: doc_id, start, end and score, not the secrets themselves."""
     if model.forest is None:
         scored = found.withColumn("score", F.lit(model.constant))
     else:

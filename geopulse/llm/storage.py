@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +47,11 @@ def running_total(df: DataFrame, bucket: str, order: str, value: str, out: str)
     return inside.join(before, bucket).withColumn(out, F.col("_before") + F.col("_inside")).drop("_before", "_inside")
 
 
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it. Spark's names for S3 are s3a and s3n, Arrow's is s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", address))
+
+
 def row_groups(column: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows that together hold about limit bytes of text; a longer text comes alone."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))

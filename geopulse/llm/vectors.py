@@ -13,19 +13,27 @@ from pyspark.sql import functions as F
 from geopulse.plans.pipeline import shared_folder
 from geopulse.session import ship_package
 
-#: Most candidates in a shard and most queries in a block, so that a pair of them fits into one task.
-SHARD_ROWS, BLOCK_QUERIES = 16384, 32768
+#: Most numbers in a shard of candidates and in a block of queries, so that a pair of them fits into one task.
+SHARD_NUMBERS, BLOCK_NUMBERS = 1 << 20, 1 << 21
 
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def usable_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and embedding (as doubles) of rows with an id and only finite numbers, all of the most common length."""
-    vectors = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
+def usable_vectors(table: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """vec_id and embedding (as doubles) of the rows of both that have an id and only finite numbers.
+
+    Vectors can only be compared at one length, the most common one of table; others take no part.
+    """
+
+    def finite(rows: DataFrame) -> DataFrame:
+        rows = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+        known = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        return rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & known)
+
+    vectors, asked = finite(table), finite(queries)
     common = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return vectors.where(F.size("embedding") == (common["n"] if common else 0))
+    length = F.size("embedding") == (common["n"] if common else 0)
+    return vectors.where(length), asked.where(length)
 
 
 def search_shards(vectors: DataFrame, queries: DataFrame, search: Search, nearest: int, score: str, ascending: bool) -> DataFrame:
@@ -39,9 +47,10 @@ def search_shards(vectors: DataFrame, queries: DataFrame, search: Search, neares
     """
     spark = vectors.sparkSession
     ship_package(spark, shared_folder(spark))
-    total, asked = vectors.count(), queries.count()
-    shards = max(math.ceil(total / SHARD_ROWS), min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 256)), 1)
-    blocks = max(1, math.ceil(asked / BLOCK_QUERIES))
+    total, numbers = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
+    asked = queries.agg(F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()[0]
+    shards = max(math.ceil(numbers / SHARD_NUMBERS), min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 256)), 1)
+    blocks = max(1, math.ceil(asked / BLOCK_NUMBERS))
 
     def number(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from geopulse.llm import archives, inner_products, neighbours, token_store
+from geopulse.llm import archives, inner_products, neighbours, storage, token_store
 from geopulse.llm.pieces import decode_pieces, encode_pieces, piece_matcher
 from geopulse.llm.token_ids import WordEncoder, tokenizer_file
 
@@ -106,3 +106,16 @@ def test_neighbours_have_true_distances_and_high_recall(vectors):
         hits += (distance < r["score"] - 1e-12).sum() - 1 < 10
     assert len(got) == 150 and hits >= 135
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_queries_of_another_length_take_no_part(vectors):
+    table, rows = vectors
+    short = table.where("vec_id = 2400").unionByName(table.where("vec_id in (100, 2000)"))
+    for search in (inner_products.top_products, neighbours.nearest_neighbours):
+        assert {r["query_id"] for r in search(table, short).collect()} == {100}
+        assert search(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_spark_addresses_of_s3_are_understood():
+    path = "bucket/folder/file"
+    assert storage.file_system("s3a://" + path + "?region=eu-west-1")[1] == storage.file_system("s3://" + path + "?region=eu-west-1")[1] == path
