@@ -39,7 +39,8 @@ class WordEncoder:
     """Encodes whole texts; words already seen are looked up instead of being encoded again.
 
     The ids equal those of Tokenizer.encode on the whole text. At most about
-    memo_words words are remembered. Strings of special tokens are ordinary text.
+    memo_words words are remembered; then those that came up only once are forgotten,
+    or all if that frees too few. Strings of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str, memo_words: int = 1_000_000):
@@ -54,6 +55,17 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > self.memo_words // 2:
+            return self._forget()
+        words = list(self.codes)
+        self.codes = Codes()
+        self.codes.update((words[old], new) for new, old in enumerate(kept.tolist()))
+        self.ids, self.lengths = self.ids[spans_of(self.starts[kept], self.lengths[kept])], self.lengths[kept]
+        self.starts, self.uses = np.cumsum(self.lengths) - self.lengths, np.ones(len(kept), np.int64)
 
     def _learn(self) -> None:
         # The first word of a text is kept with a leading space, which no later word has.
@@ -69,7 +81,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text followed by end_id, and the number of ids per text."""
         if len(self.codes) > self.memo_words:
-            self._forget()
+            self._forget_rare()
         words, counts = [], []
         for text in texts:
             parts = CUT.split(text or "")
@@ -79,6 +91,7 @@ class WordEncoder:
         codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
         if self.codes.new:
             self._learn()
+        self.uses = np.bincount(codes, minlength=len(self.codes)) + np.pad(self.uses, (0, len(self.codes) - len(self.uses)))
         lengths = self.lengths[codes]
         last = np.cumsum(counts) - 1
         before_end = np.cumsum(lengths)[last] if len(last) else np.zeros(0, np.int64)

@@ -119,3 +119,12 @@ def test_queries_of_another_length_take_no_part(vectors):
 def test_spark_addresses_of_s3_are_understood():
     path = "bucket/folder/file"
     assert storage.file_system("s3a://" + path + "?region=eu-west-1")[1] == storage.file_system("s3://" + path + "?region=eu-west-1")[1] == path
+
+
+def test_encoder_forgets_words_without_changing_ids():
+    definition = tokenizer_file("byte_bpe_50k.json")
+    texts = [f"the same word{i} and {i}th word " * 2 for i in range(40)] + [None, " the"]
+    small, large = WordEncoder(definition, memo_words=12), WordEncoder(definition)
+    for at in range(0, len(texts), 3):
+        assert all((a == b).all() for a, b in zip(small.encode(texts[at : at + 3], 0), large.encode(texts[at : at + 3], 0), strict=True))
+    assert len(small.codes) < len(large.codes)
