@@ -335,7 +335,10 @@ def without_repeats(documents: DataFrame, window: int = 50, held_bytes: int = HE
     ship_package(spark, shared_folder(spark))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), text.alias("text"))
-    rows = rows.withColumn("tag", F.crc32(F.col("text").cast("binary")).bitwiseAND(F.lit(0x7FFFFFFF)))
+    # Only texts that share their doc_id need a tag to tell them apart; any other tag would travel with every stretch.
+    twice = stored(rows.groupBy("doc").count().where("count > 1").select("doc", F.lit(True).alias("twice")), "repeated-ids")
+    tag = F.when(F.col("twice"), F.crc32(F.col("text").cast("binary")).bitwiseAND(F.lit(0x7FFFFFFF))).otherwise(F.lit(0))
+    rows = rows.join(twice, "doc", "left").select("doc", "text", tag.cast("long").alias("tag"))
     parts = _prime(math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 1)
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
