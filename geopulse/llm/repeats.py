@@ -22,6 +22,7 @@ GRAM = 12  # bytes that are hashed together to deal out windows
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 #: Text per bucket and per reading step, and window starts that are hashed or sorted at a time.
 BUCKET_BYTES, BATCH_BYTES, HASHED, SORTED = 8_000_000, 4_000_000, 1 << 17, 1 << 16
+GATHERED = 1 << 19  # bytes copied at a time
 #: Text that a task holds for one bucket; a bucket with more, all different, is dealt out again by a further hash.
 HELD_BYTES, MAX_DEALS = 100_000_000, 8
 #: Stands for a missing doc_id, which comes before all others.
@@ -34,6 +35,18 @@ NUMBERS = {"doc": np.int64, "place": np.int64, "size": np.int32, "key": np.uint3
 ZSTD = pa.Codec("zstd", 1)
 
 
+def _gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of some stretches side by side, copied in blocks, as their positions take eight times the room."""
+    ends, out = np.cumsum(size), np.empty(int(size.sum()), np.uint8)
+    at = 0
+    while at < len(size):
+        done = int(ends[at - 1]) if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + GATHERED, "right")))
+        out[done : ends[to - 1]] = data[spans_of(start[at:to], size[at:to])]
+        at = to
+    return out
+
+
 @dataclass(frozen=True)
 class Stretches:
     """Stretches of text: document, place in it, size, the key of all its windows, a hash of the bytes, and where they start in data."""
@@ -49,7 +62,7 @@ class Stretches:
     def take(self, rows: np.ndarray) -> Stretches:
         """Some of the stretches, with only their own bytes, in the given order."""
         size = self.size[rows]
-        data = self.data[spans_of(self.start[rows], size)]
+        data = _gathered(self.data, self.start[rows], size)
         return Stretches(self.doc[rows], self.place[rows], size, self.key[rows], self.mark[rows], np.cumsum(size) - size, data)
 
     def spans(self, rows: np.ndarray) -> np.ndarray:
@@ -123,7 +136,7 @@ def fold(own: Stretches) -> tuple[np.ndarray, np.ndarray]:
     if len(rows):
         # Equal hashes are not taken on trust.
         size = own.size[rows]
-        equal = own.data[spans_of(own.start[rows], size)] == own.data[spans_of(own.start[first], size)]
+        equal = _gathered(own.data, own.start[rows], size) == _gathered(own.data, own.start[first], size)
         rows = rows[np.logical_and.reduceat(equal, np.cumsum(size) - size)]
     keep = np.ones(len(own.doc), bool)
     keep[rows] = False
