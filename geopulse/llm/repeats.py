@@ -32,7 +32,7 @@ NO_ID = -(2**63)
 #: doc and place hold differences, bytes are compressed.
 PACKED = "bucket long, doc binary, place binary, size binary, key binary, mark binary, bytes binary"
 NUMBERS = {"doc": np.int64, "place": np.int64, "size": np.int32, "key": np.uint32, "mark": np.uint32}
-ZSTD = pa.Codec("zstd", 1)
+ZSTD = pa.Codec("zstd", 3)
 
 
 def _gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
