@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geopulse.operators import geometry, rollups
+from geopulse.operators import geometry, rollups, shared_borders
 from geopulse.plans import documents, products
 from geopulse.plans.pipeline import EventPipeline, new_workspace, pipeline_for
 from geopulse.schemas import DISTRICT_SUMMARY_SCHEMA, MAP_COMPARISON_SCHEMA, WEEKLY_PROVINCE_SCHEMA
@@ -152,12 +152,17 @@ def publish_boundaries(pl: EventPipeline, tolerance: float = geometry.DEFAULT_TO
     simplified = pl.materialize(
         "boundaries_simplified", lambda: geometry.simplify_boundaries(pl.district_bounds(), tolerance)
     )
-    staged = new_workspace(pl.spark, "staged")
-    geojson_lines(simplified).repartition(1).sortWithinPartitions("line").select("value").write.text(staged)
-    release_file(pl.spark, staged, f"{pl.product_dir}/{BOUNDARY_FILE}")
+    publish_geojson(pl, simplified, f"{pl.product_dir}/{BOUNDARY_FILE}")
     return simplified
 
 
+def publish_geojson(pl: EventPipeline, districts: DataFrame, target: str) -> None:
+    """Writes the districts as one GeoJSON FeatureCollection, replacing the file at ``target``."""
+    staged = new_workspace(pl.spark, "staged")
+    geojson_lines(districts).repartition(1).sortWithinPartitions("line").select("value").write.text(staged)
+    release_file(pl.spark, staged, target)
+
+
 def released_files(pl: EventPipeline) -> DataFrame:
     """Every published file with its number of entries, as a reader finds them.
 
@@ -188,6 +193,26 @@ def boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_boundaries(pipeline_for(spark, data_dir))
 
 
+def seamless_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simplifies the district map as a whole, so that neighbours keep one border, and publishes it.
+
+    The file has the name of the separately simplified boundaries and lies in a folder
+    of its own beside the dashboard's files, so a map can use either.
+    """
+    pl = pipeline_for(spark, data_dir)
+    ship_package(spark, pl.path("python"))
+
+    def simplified() -> DataFrame:
+        thinned = shared_borders.simplify_map(
+            pl.district_bounds(), geometry.DEFAULT_TOLERANCE, lambda df, name: pl.materialize(name, lambda: df)
+        )
+        return thinned.selectExpr("ADM2_PCODE as pcode", "ADM2_EN as district", "ADM1_EN as province", "geometry")
+
+    districts = pl.materialize("boundaries_seamless", simplified)
+    publish_geojson(pl, districts, f"{pl.product_dir}-seamless/{BOUNDARY_FILE}")
+    return districts
+
+
 def release_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces every file that the dashboard loads and lists the files with their entries."""
     pl = pipeline_for(spark, data_dir)
