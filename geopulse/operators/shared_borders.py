@@ -145,6 +145,8 @@ def thin_in_tiles(edges: DataFrame, size: int, shift: tuple[int, int], tolerance
         work.thin()
         return work.inner_edges()
 
+    # The map is small in bytes but slow to thin, so Spark must not merge its tiles into few tasks.
+    tiles = tiles.repartition(edges.sparkSession.sparkContext.defaultParallelism, "tx", "ty")
     return tiles.groupBy("tx", "ty").applyInPandas(thin, EDGE_SCHEMA).unionByName(placed.where("not inner").select(*columns))
 
 
