@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.functions import month_key
-from geopulse.operators import merge
+from geopulse.operators import cleaning, merge
 from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline, enrich, lasting_folder, pipeline_for, source_state
 from geopulse.schemas import (
@@ -45,6 +45,7 @@ from geopulse.schemas import (
     EVENT_RECORD_SCHEMA,
     MAP_COMPARISON_SCHEMA,
     POINT_LOOKUP_SCHEMA,
+    SOURCE_COLUMNS,
     WEEKLY_PROVINCE_SCHEMA,
 )
 from geopulse.sources import write_parquet
@@ -115,32 +116,44 @@ def current_events(base: DataFrame, log: DataFrame) -> DataFrame:
     return merge.newest_versions(base, log.select(*EVENT_RECORD_COLUMNS))
 
 
-def current_in_months(base: DataFrame, log: DataFrame, months: DataFrame) -> DataFrame:
-    """Current versions of the events dated in ``months`` (column ``event_month``).
+def base_versions(base: DataFrame, log: DataFrame) -> DataFrame:
+    """Id, event day and ``DATEADDED`` of the base rows whose ids have deliveries."""
+    delivered_ids = log.select("GLOBALEVENTID").distinct()
+    return base.select("GLOBALEVENTID", "SQLDATE", "DATEADDED").join(delivered_ids, "GLOBALEVENTID", "left_semi")
 
-    Only ids with a version in those months are resolved: base rows of those
-    months, base rows of ids that have deliveries (a base version may be the
-    newest even when a delivery dated elsewhere exists) and all deliveries.
-    Base rows of one id are copies of one version, so this sees every
-    version of every id that can end up in the months.
+
+def current_in_months(
+    base: DataFrame, known: DataFrame, log: DataFrame, months: DataFrame, params: cleaning.ExtractParams
+) -> DataFrame:
+    """Current versions of the events in the extract that are dated in ``months`` (column ``event_month``).
+
+    ``known`` holds the base_versions of the log.  Versions are compared by id
+    and ``DATEADDED`` alone, so only rows and columns that the extract keeps are
+    moved.  Copies of a row stay: the clean table's dedup merges them.
     """
-    deliveries = log.select(*EVENT_RECORD_COLUMNS)
-    base_m = base.join(F.broadcast(months), event_month(F.col("SQLDATE")) == F.col(MONTH), "left_semi")
-    delivered_ids = deliveries.select("GLOBALEVENTID").distinct()
-    base_d = base.join(delivered_ids, "GLOBALEVENTID", "left_semi")
-    tagged = (
-        merge.tag(base_m, merge.BASE)
-        .unionByName(merge.tag(base_d, merge.BASE))
-        .unionByName(merge.tag(deliveries, merge.UPDATE))
+
+    def extracted(rows: DataFrame) -> DataFrame:
+        in_months = event_month(F.col("SQLDATE")) == F.col(MONTH)
+        return rows.where(cleaning.extract_predicate(params)).join(F.broadcast(months), in_months, "left_semi")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("GLOBALEVENTID").alias("id")).agg(F.max("DATEADDED").alias("newest"))
+
+    same_id, delivered = F.col("GLOBALEVENTID") == F.col("id"), newest(log)
+    kept = extracted(base).join(delivered, same_id & (F.col("newest") >= F.col("DATEADDED")), "left_anti")
+    corrected = (
+        extracted(log)
+        .join(delivered, same_id & (F.col("newest") == F.col("DATEADDED")), "left_semi")
+        .join(newest(known), same_id & (F.col("newest") > F.col("DATEADDED")), "left_anti")
     )
-    newest = merge.newest_tagged(tagged)
-    return newest.join(F.broadcast(months), event_month(F.col("SQLDATE")) == F.col(MONTH), "left_semi")
+    columns = [*SOURCE_COLUMNS, "ActionGeo_CountryCode"]
+    return kept.select(*columns).unionByName(corrected.select(*columns))
 
 
-def affected_months(base: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Months holding any version (old or new) of the batch's event ids."""
+def affected_months(known: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Months holding any version (old or new) of the batch's event ids; ``known`` as in current_in_months."""
     ids = batch.select("GLOBALEVENTID").distinct()
-    versions = base.select("GLOBALEVENTID", "SQLDATE").unionByName(log.select("GLOBALEVENTID", "SQLDATE"))
+    versions = known.select("GLOBALEVENTID", "SQLDATE").unionByName(log.select("GLOBALEVENTID", "SQLDATE"))
     touched = versions.join(ids, "GLOBALEVENTID", "left_semi")
     return touched.select(event_month(F.col("SQLDATE")).alias(MONTH)).distinct()
 
@@ -316,11 +329,13 @@ class StreamState:
         base = self.base()
         log = self.deliveries()
         batch = log.where(F.col("batch_id") == batch_id)
-        months = self.pl.materialize(f"{self.name}/months/batch_id={batch_id}", lambda: affected_months(base, log, batch))
+        known = self.pl.materialize(f"{self.name}/known/batch_id={batch_id}", lambda: base_versions(base, log))
+        months = self.pl.materialize(f"{self.name}/months/batch_id={batch_id}", lambda: affected_months(known, log, batch))
         # The current rows of the touched months are written once per batch, so
         # the size checks and the write below do not resolve versions twice.
         current = self.pl.materialize(
-            f"{self.name}/current/batch_id={batch_id}", lambda: current_in_months(base, log, months)
+            f"{self.name}/current/batch_id={batch_id}",
+            lambda: current_in_months(base, known, log, months, self.pl.params),
         )
         fresh = self.pl.clean_rows(current)
         self._overwrite_partitions(fresh, self.clean_path, MONTH, months)

@@ -10,10 +10,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from geopulse.operators import merge
+from geopulse.operators.cleaning import ExtractParams
 from geopulse.plans import products
 from geopulse.plans.pipeline import EventPipeline
+from geopulse.schemas import EVENT_RECORD_COLUMNS, EVENT_RECORD_SCHEMA
 from geopulse.sources import read_event_updates, table_path, write_parquet
-from geopulse.streaming.updates import StreamState, stream_clean_events, stream_ingest_updates
+from geopulse.streaming.updates import (
+    StreamState,
+    base_versions,
+    current_in_months,
+    stream_clean_events,
+    stream_ingest_updates,
+)
 
 
 def _split_updates(spark, small_dir, folder, parts=4):
@@ -108,3 +116,36 @@ def test_weeks_of_months_skips_malformed_months(spark):
     months = spark.createDataFrame([(202513,), (202402,)], "event_month long")
     weeks = sorted(r[0].isoformat() for r in weeks_of_months(months).collect())
     assert weeks[0] == "2024-01-29" and weeks[-1] == "2024-02-26" and len(weeks) == 5
+
+
+def test_current_versions_move_only_what_the_extract_keeps(spark):
+    def rows(*events):
+        """Made-up events: id, day, arrival, country, place; the rest is the same in all."""
+        alike = {"EventCode": "141", "ActionGeo_Lat": -6.2, "ActionGeo_Long": 106.8, "SOURCEURL": "https://news.example/a"}
+        keys = ("GLOBALEVENTID", "SQLDATE", "DATEADDED", "ActionGeo_CountryCode", "ActionGeo_FullName")
+        full = [alike | dict(zip(keys, e, strict=True)) for e in events]
+        return spark.createDataFrame([tuple(e.get(c) for c in EVENT_RECORD_COLUMNS) for e in full], EVENT_RECORD_SCHEMA)
+
+    base = rows(
+        (1, 20260110, 5, "ID", "untouched"),
+        (2, 20260110, 5, "ID", "replaced"),
+        (3, 20260110, 5, "ID", "newer than its delivery"),
+        (4, 20260110, 5, "ID", "moves abroad"),
+        (5, 20260110, 5, "ID", "as new as its delivery"),
+        (6, 20260110, 5, "MY", "moves in"),
+        (7, 20251110, 5, "ID", "in another month"),
+    )
+    log = rows(
+        (2, 20260111, 7, "ID", "second delivery"),
+        (2, 20260110, 6, "ID", "first delivery"),
+        (3, 20260110, 4, "ID", "late"),
+        (4, 20260110, 6, "MY", "abroad"),
+        (5, 20260110, 5, "ID", "delivery of the same time"),
+        (6, 20260110, 6, "ID", "moved in"),
+        (8, 20260112, 6, "ID", "new"),
+    )
+    months = spark.createDataFrame([(202601,)], "event_month long")
+    got = current_in_months(base, base_versions(base, log), log, months, ExtractParams())
+    names = ["untouched", "second delivery", "newer than its delivery", "delivery of the same time", "moved in", "new"]
+    assert sorted(r["ActionGeo_FullName"] for r in got.collect()) == sorted(names)
+    assert not {"SOURCEURL", "AvgTone", "NumArticles"} & set(got.columns)
