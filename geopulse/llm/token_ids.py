@@ -7,6 +7,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from geopulse.llm.storage import spans_of
@@ -15,6 +17,11 @@ from geopulse.llm.storage import spans_of
 #: The class leaves out every character that one of the two regular expression engines may take for white space.
 VISIBLE = "[!-~¡-ᙿ]"
 CUT = re.compile(f" (?={VISIBLE})(?<={VISIBLE} )")
+#: Texts without such a blank are cut at every space.
+ODD_BLANK = f"^ | $| [^{VISIBLE[1:]}|[^{VISIBLE[1:]} "
+#: The tokenizers also end a word where punctuation or a line break follows a letter. Letters that become two
+#: characters in lower case, such as the dotted I, are left out.
+HEAD = re.compile("[^!-/:-@\n]*[A-Za-zÀ-ÖØ-öø-ÿ](?=[!-/:-@\n])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,27 +75,60 @@ class WordEncoder:
         self.starts, self.uses = np.cumsum(self.lengths) - self.lengths, np.ones(len(kept), np.int64)
 
     def _learn(self) -> None:
-        # The first word of a text is kept with a leading space, which no later word has.
-        words = [w[1:] if w[:1] == " " else " " + w for w in self.codes.new]
+        """Finds the ids of new words. Of a word with punctuation, the part before it and the rest are words of their own."""
+        # The first word of a text is kept with a leading space, which no later word has; so is the rest of a word.
+        base, new, whole, joined, halves = len(self.starts), self.codes.new, [], [], []
+        for code, word in enumerate(new):  # goes on to the parts that are added meanwhile
+            if head := None if word.isalpha() else HEAD.match(word):
+                joined.append(code)
+                halves += self.codes[head[0]], self.codes[" " + word[head.end() :]]
+            else:
+                whole.append(code)
+        words = [w[1:] if w[:1] == " " else " " + w for w in map(new.__getitem__, whole)]
+        flat, lengths = [], np.zeros(len(new), np.int64)
+        found = []
+        for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            own = encoding.ids
+            flat += own
+            found.append(len(own))
+        lengths[whole] = found
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.codes.new = []
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+        if joined:
+            parts = self.lengths[halves]
+            self.starts[base + np.array(joined)] = len(self.ids) + np.cumsum(parts)[1::2] - parts[::2] - parts[1::2]
+            self.lengths[base + np.array(joined)] = parts[::2] + parts[1::2]
+            self.ids = np.concatenate([self.ids, self.ids[spans_of(self.starts[halves], parts)]])
+
+    def _words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words in one array, and the number of words per text."""
+        column = pa.array([text or "" for text in texts], pa.large_string())
+        odd = pc.match_substring_regex(column, ODD_BLANK).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(column.filter(pa.array(~odd)), " ")
+        counts = np.zeros(len(texts), np.int64)
+        counts[~odd] = pc.list_value_length(cut).to_numpy()
+        # Each distinct word is looked up once.
+        words = cut.flatten().dictionary_encode()
+        number = self.codes.__getitem__
+        codes = np.fromiter(map(number, words.dictionary.to_pylist()), np.int64, len(words.dictionary))[words.indices.to_numpy()]
+        firsts = np.cumsum(counts[~odd]) - counts[~odd]
+        codes[firsts] = [number(" " + word) for word in words.take(pa.array(firsts)).to_pylist()]
+        if odd.any():
+            parts = [CUT.split(texts[i]) for i in np.flatnonzero(odd)]
+            counts[odd] = list(map(len, parts))
+            rest = [number(word if at else " " + word) for own in parts for at, word in enumerate(own)]
+            starts = np.zeros(len(texts), np.int64)
+            starts[~odd], starts[odd] = firsts, len(codes) + np.cumsum(counts[odd]) - counts[odd]
+            codes = np.concatenate([codes, np.array(rest, np.int64)])[spans_of(starts, counts)]
+        return codes, counts
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text followed by end_id, and the number of ids per text."""
         if len(self.codes) > self.memo_words:
             self._forget_rare()
-        words, counts = [], []
-        for text in texts:
-            parts = CUT.split(text or "")
-            parts[0] = " " + parts[0]
-            words += parts
-            counts.append(len(parts))
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        codes, counts = self._words(texts)
         if self.codes.new:
             self._learn()
         self.uses = np.bincount(codes, minlength=len(self.codes)) + np.pad(self.uses, (0, len(self.codes) - len(self.uses)))
