@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from geopulse.llm.storage import map_batches, row_groups, spans_of
 from geopulse.llm.token_ids import Codes
 
 SPACE = "▁"
-#: No piece holds a blank after another character, so a text falls into these units without loss.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Punctuation and line breaks, as in a class of a regular expression.
+MARKS = "!-/:-@\\n"
 
 #: Characters of new units that are indexed at once, which bounds the memory for their edges.
 LEARN_CHARS = 200_000
@@ -32,6 +33,22 @@ OPEN, BYTES = -2, -1
 NO_PIECE = -np.inf
 
 
+def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Finds the units into which a text falls without loss, because no piece reaches from one into the next.
+
+    No piece holds a blank after another character. A unit also ends between another
+    character and a mark that stand side by side in no piece.
+    """
+    before = defaultdict(set)
+    for piece in pieces:
+        for other, mark in re.findall(f"([^{SPACE}{MARKS}])(?=([{MARKS}]))", piece):
+            before[mark].add(re.escape(other))
+    word = f"[{MARKS}]*[^{SPACE}{MARKS}]*"
+    joined = "|".join(f"{re.escape(mark)}(?<=[{''.join(sorted(others))}].)" for mark, others in sorted(before.items()))
+    more = f"(?:(?:{joined}){word})*" if joined else ""
+    return re.compile(f"{SPACE}*(?=[^{SPACE}]){word}{more}|{SPACE}+", re.DOTALL)
+
+
 class PieceMatcher:
     """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation."""
 
@@ -44,6 +61,7 @@ class PieceMatcher:
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
         self.names = {i: library.id_to_piece(i) for i in plain}
+        self.unit = unit_pattern(self.names.values())
         self.scores = {name: library.get_score(i) for i, name in self.names.items()}
         for i, name in self.names.items():
             self.texts[i] = name.replace(SPACE, " ").encode()
@@ -213,7 +231,7 @@ class PieceMatcher:
         codes, ends = [], []
         for text in texts:
             if text:
-                codes += map(self.codes.__getitem__, UNIT.findall(SPACE + text.replace(" ", SPACE)))
+                codes += map(self.codes.__getitem__, self.unit.findall(SPACE + text.replace(" ", SPACE)))
             ends.append(len(codes))
         if self.codes.new:
             self._learn()

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 from geopulse.llm import archives, inner_products, neighbours, storage, token_store
-from geopulse.llm.pieces import decode_pieces, encode_pieces, piece_matcher
+from geopulse.llm.pieces import decode_pieces, encode_pieces, piece_matcher, unit_pattern
 from geopulse.llm.token_ids import WordEncoder, tokenizer_file
 
 
@@ -57,6 +57,12 @@ def model() -> bytes:
         return f.read()
 
 
+def test_units_end_before_marks_that_no_piece_joins_to_the_word():
+    units = unit_pattern(["▁stone", ",", "▁,", "...", "e.g", "x"])
+    assert units.findall("▁stone,▁stone...▁▁,e.g.▁") == ["▁stone", ",", "▁stone...", "▁▁,e.g", ".", "▁"]
+    assert "".join(units.findall("▁a\n\nb.▁▁c▁")) == "▁a\n\nb.▁▁c▁"
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, model):
     texts = [None, "", "  a  b\n\tc ", " " * 40, "日本語テキスト、東京。", "ﬁ é é 😀", "<0x0A> <s>", "=====---->>>>", "a\0b", "internationalisation of 1234567.89", "a" * 3000, "\0" + "q\0é" * 40]
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
