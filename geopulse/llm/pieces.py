@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from geopulse.llm.storage import map_batches, row_groups, spans_of
-from geopulse.llm.token_ids import Codes
 
 SPACE = "▁"
 #: Punctuation and line breaks, as in a class of a regular expression.
@@ -33,6 +32,18 @@ OPEN, BYTES = -2, -1
 NO_PIECE = -np.inf
 
 
+class Codes(dict):
+    """Numbers units in the order they are first asked for and keeps the new ones."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, unit):
+        self[unit] = code = len(self)
+        self.new.append(unit)
+        return code
+
+
 def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
     """Finds the units into which a text falls without loss, because no piece reaches from one into the next.
 
