@@ -43,6 +43,10 @@ def expansion_lengths(rules: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return out
 
 
+def _bucket(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, first_symbol: int, end_id: int, rounds: int = 4, rules_per_round: int = 4096, min_count: int = 16) -> Grammar:
     """Replaces frequent neighbouring pairs by new symbols, round after round; no pair contains end_id,
     so every document keeps symbols of its own.
@@ -54,7 +58,7 @@ def compress(ids: np.ndarray, first_symbol: int, end_id: int, rounds: int = 4, r
     for _ in range(rounds):
         levels.append(following)
         keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = (keys * SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        bucket = _bucket(keys)
         ends = np.flatnonzero(symbols == end_id)
         ends = np.union1d(ends[ends < len(keys)], ends[ends > 0] - 1)
         counts = np.bincount(bucket, minlength=1 << HASH_BITS) - np.bincount(bucket[ends], minlength=1 << HASH_BITS)
@@ -66,7 +70,12 @@ def compress(ids: np.ndarray, first_symbol: int, end_id: int, rounds: int = 4, r
         pairs = np.sort(pairs[seen >= enough])
         if not len(pairs):
             continue
-        rule = np.minimum(np.searchsorted(pairs, keys[at]), len(pairs) - 1)
+        # A bucket tells the rule of its pair; only where pairs share a bucket they are searched for.
+        rules_of = np.zeros(1 << HASH_BITS, np.int64)
+        rules_of[_bucket(pairs)] = np.arange(len(pairs))
+        rule = rules_of[bucket[at]]
+        other = np.flatnonzero(pairs[rule] != keys[at])
+        rule[other] = np.minimum(np.searchsorted(pairs, keys[at[other]]), len(pairs) - 1)
         match = pairs[rule] == keys[at]
         at, rule = at[match], rule[match]
         opens = np.diff(at, prepend=-2) > 1

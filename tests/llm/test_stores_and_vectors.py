@@ -51,6 +51,16 @@ def test_pair_grammar_reads_any_range():
     assert (shard.document(2, 100, 170) == ids[602:672]).all() and (shard.document(3) == ids[3001:]).all()
 
 
+def test_pairs_that_share_a_bucket_get_rules_of_their_own():
+    pairs = np.array([a << 32 | b for a in range(1, 900) for b in range(1, 900)], np.uint64)
+    buckets = token_store._bucket(pairs)
+    alike = pairs[buckets == np.bincount(buckets).argmax()][:2]
+    ids = np.concatenate([np.tile([alike[i] >> np.uint64(32), alike[i] & np.uint64(0xFFFFFFFF), 950 + i], 40) for i in (0, 1)]).astype(np.uint32)
+    grammar = token_store.compress(ids, 1000, 0, rounds=1)
+    assert {tuple(map(int, (p >> np.uint64(32), p & np.uint64(0xFFFFFFFF)))) for p in alike} <= set(map(tuple, grammar.rules.tolist()))
+    assert (token_store.expand(grammar, grammar.symbols) == ids).all()
+
+
 @pytest.fixture(scope="module")
 def model() -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
