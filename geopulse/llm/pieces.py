@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ LEARN_CHARS = 200_000
 #: Units up to this length are encoded side by side, longer ones one position after the other.
 SHORT = 64
 #: Places for remembered pairs of pieces, as a power of two.
-PAIR_BITS = 20
+PAIR_BITS = 22
+#: Room for remembered ids. Text without blanks falls into long units, so their number alone does not bound memory.
+IDS_PER_UNIT = 8
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Marks of positions: no encoding ends here, and a character without a piece, spelt in bytes, ends here.
 OPEN, BYTES = -2, -1
@@ -61,35 +64,42 @@ def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
 
 
 class PieceMatcher:
-    """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation."""
+    """Encodes texts like the library does for a byte-pair model with byte fallback and no text normalisation.
 
-    def __init__(self, model: bytes, memo_units: int = 600_000):
+    At most about memo_units units with IDS_PER_UNIT ids each on average are remembered. Beyond
+    that, those that came up in the fewest calls are forgotten until half of the room is free.
+    """
+
+    def __init__(self, model: bytes, memo_units: int = 300_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in range(size) if library.is_byte(i)}
-        self.texts = [b""] * size
-        for value, i in self.bytes.items():
-            self.texts[i] = bytes([value])
-        self.names = {i: library.id_to_piece(i) for i in plain}
-        self.unit = unit_pattern(self.names.values())
+        self.size = size
+        # Plain blanks instead of the pieces' own sign: most units then take one byte per character.
+        self.unit = re.compile(unit_pattern(map(library.id_to_piece, plain)).pattern.replace(SPACE, " "), re.DOTALL)
+        self.names = {i: library.id_to_piece(i).replace(SPACE, " ") for i in plain}
         self.scores = {name: library.get_score(i) for i, name in self.names.items()}
-        for i, name in self.names.items():
-            self.texts[i] = name.replace(SPACE, " ").encode()
         # Pieces that merging never produces cannot occur in an encoding.
-        self.ids = np.array([i for i in plain if len(self.names[i]) == 1 or self._merge(self.names[i]) == [self.names[i]]])
-        self.lengths = np.array([len(self.names[i]) for i in self.ids])
-        self.letters = np.zeros((len(self.ids), self.lengths.max()), np.int64)
+        made = [i for i in plain if len(self.names[i]) == 1 or self._merge(self.names[i]) == [self.names[i]]]
+        self.ids = np.array(sorted(made, key=self.names.get), np.int32)
+        self.lengths = np.array([len(self.names[i]) for i in self.ids], np.int32)
+        self.letters = np.zeros((len(self.ids), self.lengths.max()), np.int32)
         for row, i in enumerate(self.ids):
             self.letters[row, : self.lengths[row]] = [ord(c) for c in self.names[i]]
-        self.fits = functools.lru_cache(1 << 18)(self._fits)
-        self.pairs, self.pair_fits = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, bool)
+        self.fits = functools.lru_cache(1 << 14)(self._fits)
+        self.pairs, self.pair_fits = np.full(1 << PAIR_BITS, -1, np.min_scalar_type(-(size**2))), np.zeros(1 << PAIR_BITS, bool)
         self.memo_units = memo_units
-        self._forget()
+        self.codes, self.ids_of = Codes(), np.zeros(0, np.int32)
+        self.starts, self.counts, self.uses = np.zeros((3, 0), np.int32)
 
-    def _forget(self) -> None:
-        self.codes = Codes()
-        self.ids_of, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def _forget_rare(self) -> None:
+        often = np.argsort(-self.uses, kind="stable")[: self.memo_units // 2]
+        kept = np.sort(often[np.cumsum(self.counts[often]) <= self.memo_units * IDS_PER_UNIT // 2])
+        units, self.codes = list(self.codes), Codes()
+        self.codes.update(zip(map(units.__getitem__, kept.tolist()), range(len(kept)), strict=True))
+        self.ids_of, self.counts = self.ids_of[spans_of(self.starts[kept], self.counts[kept])], self.counts[kept]
+        self.starts, self.uses = np.cumsum(self.counts, dtype=np.int32) - self.counts, self.uses[kept] // 2
 
     def _merge(self, text: str) -> list[str]:
         """Joins the neighbours with the best score, leftmost first, until no pair is a piece."""
@@ -111,12 +121,12 @@ class PieceMatcher:
 
     def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """fits for many pairs; most are found in a table in which a new pair takes the place of an older one."""
-        keys = left * len(self.texts) + right
+        keys = left.astype(np.int64) * self.size + right
         place = (keys.astype(np.uint64) * SPREAD >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
         out, missing = self.pair_fits[place], self.pairs[place] != keys
         if missing.any():
             new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
-            found = np.array([self.fits(*divmod(k, len(self.texts))) for k in new.tolist()])
+            found = np.array([self.fits(*divmod(k, self.size)) for k in new.tolist()])
             out[missing] = found[back]
             # Of two new pairs with one place, the same one must win in both tables.
             at, winner = np.unique(place[missing][first], return_index=True)
@@ -124,24 +134,23 @@ class PieceMatcher:
         return out
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence in the text, sorted by end.
+        """Start, end and piece of every occurrence in the text.
 
         The suffix array orders all positions by the characters that follow, as many
         as the longest piece has. Each piece then narrows its range of the array
         character by character through binary search.
         """
         size, reach = len(codes), self.letters.shape[1]
-        rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1, 1
+        padded = np.concatenate([codes, np.zeros(reach + 2, codes.dtype)]).astype(np.int64)
+        keys, width = padded[:size] << 42 | padded[1 : size + 1] << 21 | padded[2 : size + 2], 3
+        order = np.argsort(keys)
         while width < reach:
-            after = np.zeros(size, np.int64)
-            after[:-width] = rank[width:]
-            keys = rank * (size + 2) + after
-            order = np.argsort(keys)
-            rank = np.empty(size, np.int64)
+            rank = np.zeros(size + width, np.int64)
             rank[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
+            keys = rank[:size] * (size + 1) + rank[width:]
+            order = np.argsort(keys)
             width *= 2
-        order = np.argsort(rank)
-        padded = np.concatenate([codes, np.zeros(reach, codes.dtype)])
+        order = order.astype(np.int32)
         low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), size)
         for depth in range(reach):
             live = np.flatnonzero((self.lengths > depth) & (low < high))
@@ -157,20 +166,18 @@ class PieceMatcher:
             low[live], high[live] = bounds
         counts = high - low
         starts = order[spans_of(low, counts)]
-        ends = starts + np.repeat(self.lengths, counts)
-        by_end = np.argsort(ends)
-        return starts[by_end], ends[by_end], np.repeat(self.ids, counts)[by_end]
+        return starts, starts + np.repeat(self.lengths, counts), np.repeat(self.ids, counts)
 
     def _relax_side_by_side(self, codes: np.ndarray, begins: np.ndarray, last: np.ndarray, piece_of: np.ndarray) -> None:
         """Continues the encodings of all units by one character at a time."""
         starts, ends, ids = self.edges(codes)
-        unknown = np.flatnonzero(~np.isin(codes, self.letters[self.lengths == 1, 0])) + 1
+        unknown = (np.flatnonzero(~np.isin(codes, self.letters[self.lengths == 1, 0])) + 1).astype(np.int32)
         starts, ends = np.concatenate([starts, unknown - 1]), np.concatenate([ends, unknown])
-        ids = np.concatenate([ids, np.full(len(unknown), BYTES)])
-        depth = ends - begins[np.searchsorted(begins, ends) - 1]
-        order = np.argsort(depth)
+        ids = np.concatenate([ids, np.full(len(unknown), BYTES, np.int32)])
+        depth = (np.arange(len(codes)) - np.repeat(begins, np.diff(begins, append=len(codes))) + 1).astype(np.uint8)[ends - 1]
+        order = np.argsort(depth, kind="stable")
         starts, ends, ids = starts[order], ends[order], ids[order]
-        steps = np.searchsorted(depth[order], np.arange(1, depth.max(initial=0) + 2))
+        steps = np.concatenate([[0], np.cumsum(np.bincount(depth)[1:])])
         for at, to in zip(steps, steps[1:], strict=False):
             before, after = piece_of[starts[at:to]], ids[at:to]
             good = (before != OPEN) & ((before == BYTES) | (after == BYTES))
@@ -180,7 +187,9 @@ class PieceMatcher:
 
     def _relax_in_order(self, codes: np.ndarray, last: np.ndarray, piece_of: np.ndarray) -> None:
         """Goes through all positions of long units: of the edges that end at one, one continues the encoding before it."""
-        starts, ends, ids = (x.tolist() for x in self.edges(codes))
+        starts, ends, ids = self.edges(codes)
+        by_end = np.argsort(ends)
+        starts, ends, ids = (x[by_end].tolist() for x in (starts, ends, ids))
         piece, before_end = piece_of.tolist(), last.tolist()
         at, fits, size = 0, self.fits, len(ends)
         for end, letter in enumerate(map(chr, codes.tolist()), 1):
@@ -196,11 +205,11 @@ class PieceMatcher:
 
     def _encode_units(self, units: list[str], short: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of new units in one array, and their number per unit."""
-        codes = np.frombuffer(("\0".join(units) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes = np.frombuffer(("\0".join(units) + "\0").encode("utf-32-le"), np.int32)
         stops = np.cumsum([len(u) + 1 for u in units]) - 1
         begins = np.concatenate([[0], stops[:-1] + 1])
         # Start and piece of the edge that ends at each position; BYTES fits every neighbour, as does the start of a unit.
-        last, piece_of = np.zeros(len(codes) + 1, np.int64), np.full(len(codes) + 1, OPEN)
+        last, piece_of = np.zeros(len(codes) + 1, np.int32), np.full(len(codes) + 1, OPEN, np.int32)
         piece_of[begins] = BYTES
         if short:
             self._relax_side_by_side(codes, begins, last, piece_of)
@@ -212,18 +221,18 @@ class PieceMatcher:
             at = last[at]
             at, first = at[at > first], first[at > first]
         path = np.flatnonzero(used)
-        spelt = [list(map(self.bytes.__getitem__, chr(codes[p - 1]).encode())) for p in path[piece_of[path] == BYTES]]
+        spelt = [list(map(self.bytes.__getitem__, chr(codes[p - 1]).replace(" ", SPACE).encode())) for p in path[piece_of[path] == BYTES]]
         width = np.ones(len(path), np.int64)
         width[piece_of[path] == BYTES] = list(map(len, spelt))
         ids = np.repeat(piece_of[path], width)
         ids[ids == BYTES] = [i for own in spelt for i in own]
-        return ids.astype(np.int32), np.bincount(np.searchsorted(stops, path), width, len(units)).astype(np.int64)
+        return ids, np.bincount(np.searchsorted(stops, path), width, len(units)).astype(np.int64)
 
     def _learn(self) -> None:
         new, self.codes.new = self.codes.new, []
         base, size = len(self.starts), len(self.ids_of)
         lengths, parts = np.fromiter(map(len, new), np.int64, len(new)), [self.ids_of]
-        self.starts, self.counts = (np.concatenate([x, np.zeros(len(new), np.int64)]) for x in (self.starts, self.counts))
+        self.starts, self.counts, self.uses = (np.pad(x, (0, len(new))) for x in (self.starts, self.counts, self.uses))
         for short in (True, False):
             group = np.flatnonzero((lengths <= SHORT) == short)
             cuts = np.flatnonzero(np.diff(np.cumsum(lengths[group] + 1) // LEARN_CHARS)) + 1
@@ -237,24 +246,23 @@ class PieceMatcher:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their number per text."""
-        if len(self.codes) > self.memo_units:
-            self._forget()
+        if len(self.codes) > self.memo_units or len(self.ids_of) > self.memo_units * IDS_PER_UNIT:
+            self._forget_rare()
         codes, ends = [], []
         for text in texts:
             if text:
-                codes += map(self.codes.__getitem__, self.unit.findall(SPACE + text.replace(" ", SPACE)))
+                codes += map(self.codes.__getitem__, self.unit.findall(" " + text.replace(SPACE, " ")))
             ends.append(len(codes))
         if self.codes.new:
             self._learn()
-        found = np.array(codes, np.int64)
+        found = np.array(codes, np.int32)
+        used = np.zeros(len(self.uses), bool)
+        used[found] = True
+        self.uses += used
         counts = self.counts[found]
         totals = np.concatenate([[0], np.cumsum(counts)])[np.array(ends, np.int64)]
         return self.ids_of[spans_of(self.starts[found], counts)], np.diff(totals, prepend=0)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids without the blank that encoding puts first; broken bytes become replacement characters."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
-
 
 @functools.lru_cache(maxsize=1)
 def piece_matcher(model: bytes) -> PieceMatcher:
@@ -262,6 +270,27 @@ def piece_matcher(model: bytes) -> PieceMatcher:
     return PieceMatcher(model)
 
 
+@functools.lru_cache(maxsize=1)
+def piece_bytes(model: bytes) -> pa.BinaryArray:
+    """The bytes that each piece stands for; control pieces and the unknown one stand for none."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def spelt(i: int) -> bytes:
+        name = library.id_to_piece(i)
+        if library.is_byte(i):
+            return bytes([int(name[3:5], 16)])
+        return b"" if library.is_control(i) or library.is_unknown(i) else name.replace(SPACE, " ").encode()
+
+    return pa.array(map(spelt, range(library.get_piece_size())), pa.binary())
+
+
+def texts_of(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of ids without the blank that encoding puts first; broken bytes become replacement characters."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int32)
+    parts = pa.ListArray.from_arrays(np.insert(ends, 0, 0), pieces.take(ids.flatten()), mask=ids.is_null())
+    return pa.array([None if text is None else text.decode("utf-8", "replace").removeprefix(" ") for text in pc.binary_join(parts, b"").to_pylist()], pa.string())
+
+
 def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     """Replaces text by piece_ids, the pieces of the whole text; a null or empty text has none. Other columns stay."""
     kept = documents.drop("text", "piece_ids")
@@ -285,10 +314,10 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     kept = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = piece_matcher(model)
         for batch in batches:
-            # One row's ids at a time: as Python numbers, those of a whole batch take too much memory.
-            texts = [matcher.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column("piece_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for first, last in row_groups(batch.column("piece_ids"), 500_000):
+                rows = batch.slice(first, last - first)
+                texts = texts_of(rows.column("piece_ids"), piece_bytes(model))
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "text"])
 
     return map_batches(kept, run, StructType(list(kept.schema.fields)).add("text", StringType()))

@@ -53,8 +53,9 @@ def file_system(address: str) -> tuple[fs.FileSystem, str]:
 
 
 def row_groups(column: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that together hold about limit bytes of text; a longer text comes alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    """Ranges of rows that together hold about limit bytes of text, or elements of lists; a longer row comes alone."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    ends = np.cumsum(pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(ends):
         done = ends[at - 1] if at else 0

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 from geopulse.llm import archives, inner_products, neighbours, storage, token_store
-from geopulse.llm.pieces import decode_pieces, encode_pieces, piece_matcher, unit_pattern
+from geopulse.llm.pieces import IDS_PER_UNIT, PieceMatcher, decode_pieces, encode_pieces, piece_matcher, unit_pattern
 from geopulse.llm.token_ids import WordEncoder, tokenizer_file
 
 
@@ -83,6 +83,28 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, model):
     assert {r["doc_id"]: r["text"] for r in decoded} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_memory_for_units_is_bounded_also_when_they_are_long(model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    matcher, largest = PieceMatcher(model, memo_units=60), 0
+    for i in range(40):
+        text = f"the stone {i} {'石の町' * 9}{i} {'qz' * 40}{i}"  # made up: units of many ids
+        want = library.encode(text)
+        ids, counts = matcher.encode([text])
+        assert ids.tolist() == want
+        assert counts.tolist() == [len(want)]
+        largest = max(largest, len(want))
+        assert len(matcher.ids_of) <= 60 * IDS_PER_UNIT + largest
+    assert " stone" in matcher.codes
+    assert len(matcher.codes) < 60
+
+
+def test_decoding_keeps_null_lists_and_replaces_broken_bytes(spark, model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rows = [(1, None), (2, []), (3, library.encode("a  b")), (4, [library.piece_to_id("<0xE6>"), *library.encode("x")]), (5, [library.bos_id()])]
+    got = decode_pieces(spark.createDataFrame(rows, "doc_id long, piece_ids array<int>").coalesce(1), model).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: None, 2: "", 3: "a  b", 4: "\ufffd x", 5: ""}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(5)
